@@ -168,3 +168,33 @@ def channel_ltv_box_stats(acquisitions: DataFrame, channels: DataFrame) -> DataF
     stats = count_outliers(counts, stats, ["channel_id"], "lifetime_value")
     return stats.select("channel_id", F.col("n_rows").alias("n_customers"), "q1", "median", "q3",
                         "lower_fence", "upper_fence", "n_outliers")
+
+
+def read_acquisitions_csv(spark, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Read every CSV file of an acquisition export, binding fields by position.
+
+    Header names are ignored. The texts '', 'NA', 'NaN' and 'null' read as null in every
+    column; other text, blanks included, is kept. Integral decimals such as '2654.0' read
+    as integers. Returns (rows, violations); a violation is a record whose customer_id,
+    cost, conversion_rate or revenue text is present but not a valid value of its type
+    (a revenue must be integral), reported with its 0-based field position.
+    """
+    from tessera.sources.csv import integral_long, null_tokens, read_csv_text
+
+    text = read_csv_text(spark, folder, ACQUISITION_COLUMNS)
+    raw = text.select(*[null_tokens(c).alias(c) for c in ACQUISITION_COLUMNS])
+    typed = raw.select(
+        integral_long(F.col("customer_id")).alias("customer_id"), "channel",
+        F.trim("cost").try_cast("double").alias("cost"),
+        F.trim("conversion_rate").try_cast("double").alias("conversion_rate"),
+        integral_long(F.col("revenue")).alias("revenue"),
+        *[F.col(c).alias(f"_raw_{c}") for c in ACQUISITION_COLUMNS])
+    checks = [F.when(F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull(), F.lit(c))
+              for c in ("customer_id", "cost", "conversion_rate", "revenue")]
+    flagged = typed.withColumn("_bad", F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    violations = flagged.filter(F.size("_bad") > 0).select(
+        F.col("_raw_customer_id").alias("customer_id_text"),
+        F.explode("_bad").alias("column_name"),
+        F.lit("not_a_value").alias("rule"))
+    rows = flagged.select(*ACQUISITION_COLUMNS)
+    return rows, violations
