@@ -231,13 +231,22 @@ def training_curve(model: PipelineModel, split: DataFrame, label: str = LABEL) -
     margins = F.transform(F.sequence(F.lit(1), F.lit(len(weights))),
                           lambda k: F.aggregate(F.slice(contrib, 1, k), F.lit(0.0),
                                                 lambda acc, x: acc + x))
-    rows = features.select("dataset", "_y", F.posexplode(margins).alias("_r", "_m"))
-    p = 1.0 / (1.0 + F.exp(-2.0 * F.col("_m")))
+    rows = features.select("dataset", "_y", F.posexplode(margins).alias("_r", "_m")) \
+        .withColumn("round", (F.col("_r") + 1).cast("int")) \
+        .withColumn("_p", 1.0 / (1.0 + F.exp(-2.0 * F.col("_m"))))
+    return binary_metrics(rows, "_y", "_p", ["dataset", "round"])
+
+
+def binary_metrics(rows: DataFrame, label: str, probability: str,
+                   by: Sequence[str] = ()) -> DataFrame:
+    """Mean log loss (probabilities clipped to [1e-15, 1 - 1e-15]) and error rate (label
+    differs from ``probability > 0.5``) per ``by`` group."""
+    y = F.col(label).cast("double")
+    p = F.col(probability)
     pc = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1.0 - 1e-15))
-    loss = -F.col("_y") * F.log(pc) - (1.0 - F.col("_y")) * F.log(1.0 - pc)
-    wrong = ((p > 0.5).cast("double") != F.col("_y")).cast("double")
-    return rows.groupBy("dataset", (F.col("_r") + 1).cast("int").alias("round")).agg(
-        F.avg(loss).alias("logloss"), F.avg(wrong).alias("error"))
+    loss = -y * F.log(pc) - (1.0 - y) * F.log(1.0 - pc)
+    wrong = ((p > 0.5).cast("double") != y).cast("double")
+    return rows.groupBy(*by).agg(F.avg(loss).alias("logloss"), F.avg(wrong).alias("error"))
 
 
 def best_round(curve: DataFrame) -> DataFrame:

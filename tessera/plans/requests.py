@@ -20,11 +20,13 @@ RECORD_COLUMNS = [REQUEST_ID, "record_index", KEY, *FEATURES]
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id: its payload, first arrival and number of deliveries."""
-    return requests.groupBy(REQUEST_ID).agg(
-        F.max("payload").alias("payload"),
-        F.min("received_at").alias("first_received_at"),
+    """One row per request id: the payload of its earliest delivery (deliveries normally
+    repeat the same payload), its first arrival and its number of deliveries."""
+    first = requests.groupBy(REQUEST_ID).agg(
+        F.min(F.struct("received_at", "payload")).alias("_first"),
         F.count(F.lit(1)).cast("long").alias("n_deliveries"))
+    return first.select(REQUEST_ID, F.col("_first.payload").alias("payload"),
+                        F.col("_first.received_at").alias("first_received_at"), "n_deliveries")
 
 
 def checked_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -88,4 +88,5 @@ def encode_record_batches(rows: DataFrame, order: str, batch_size: int = 1000,
         F.sort_array(F.collect_list(F.struct("_pos", F.struct(*columns).alias("r")))).alias("_b"))
     return grouped.select(
         "batch_no", F.size("_b").cast("int").alias("n_records"),
-        F.to_json(F.transform("_b", lambda x: x["r"])).alias("payload"))
+        F.to_json(F.transform("_b", lambda x: x["r"]), {"ignoreNullFields": "false"})
+        .alias("payload"))

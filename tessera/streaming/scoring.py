@@ -1,18 +1,23 @@
 """Scoring requests as they arrive.
 
 The saved model is loaded once when the query starts. Repeated deliveries are dropped by
-request id with streaming deduplication; no watermark is set because a redelivery may
-come arbitrarily late, so the state holds one id per request ever seen. Each micro-batch
-writes its predictions and quarantined requests into folders named by its batch id,
-which a replay after a failure overwrites instead of duplicating.
+request id: a small stateful operator keeps one flag per request id ever seen and passes
+on only the earliest delivery of a new id, so the stream picks the same delivery as the
+batch job. No timeout or watermark is set because a redelivery may come arbitrarily late.
+Each micro-batch writes its predictions and quarantined requests into folders named by
+its batch id, which a replay after a failure overwrites instead of duplicating.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.plans.classifier import FEATURES, KEY
 from tessera.plans.requests import REQUEST_ID, score_records
@@ -22,12 +27,34 @@ PREDICTION_SCHEMA = "request_id bigint, record_index int, sample_id bigint, pred
 QUARANTINE_SCHEMA = "request_id bigint, reason string, first_received_at timestamp_ntz"
 
 
+FIRST_SCHEMA = "request_id bigint, received_at timestamp_ntz, payload string"
+
+
+def _first_delivery(key: tuple, deliveries: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the earliest delivery of a request id the first time the id is seen."""
+    if state.exists:
+        return
+    rows = pd.concat(list(deliveries), ignore_index=True)
+    rows = rows.sort_values(["received_at", "payload"], na_position="first", kind="stable")
+    state.update((True,))
+    yield rows.head(1)[["request_id", "received_at", "payload"]]
+
+
+def first_deliveries(requests_stream: DataFrame) -> DataFrame:
+    """The stream of requests, each request id once (its earliest delivery)."""
+    return requests_stream.select(REQUEST_ID, "received_at", "payload") \
+        .groupBy(REQUEST_ID).applyInPandasWithState(
+            _first_delivery, outputStructType=FIRST_SCHEMA, stateStructType="seen boolean",
+            outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+
+
 def start_request_scoring(requests_stream: DataFrame, model: PipelineModel, output_dir: str,
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Score each request once, appending to ``<output_dir>/predictions`` and
     ``<output_dir>/request_quarantine``."""
     out = output_dir.rstrip("/")
-    firsts = requests_stream.dropDuplicates([REQUEST_ID])
+    firsts = first_deliveries(requests_stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(REQUEST_ID, "payload",
