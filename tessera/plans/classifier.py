@@ -42,6 +42,9 @@ LEARNING_RATE = 0.3
 MAX_DEPTH = 6
 MAX_BINS = 256
 SEED = 42
+# Bytes of cached training rows per partition; small training sets use few partitions,
+# because every boosting round runs several jobs with one task per partition.
+TRAIN_PARTITION_BYTES = 4 * 1024 * 1024
 
 
 class ModelNotFound(FileNotFoundError):
@@ -166,7 +169,13 @@ def fit_classifier(split: DataFrame, features: Sequence[str] = FEATURES,
                         maxIter=rounds, stepSize=learning_rate, maxDepth=max_depth,
                         maxBins=max_bins, seed=seed, checkpointInterval=10)
     prepared = Pipeline(stages=[scaler, missing, assembler]).fit(train)
-    train_features = prepared.transform(train).select(label, "features").persist()
+    train_features = prepared.transform(train).select(label, "features")
+    n_train = train.count()
+    row_bytes = 8 * (len(inputs) + 2)
+    parts = max(1, math.ceil(n_train * row_bytes / TRAIN_PARTITION_BYTES))
+    if parts < train_features.rdd.getNumPartitions():
+        train_features = train_features.coalesce(parts)
+    train_features = train_features.persist()
     try:
         trees = gbt.fit(train_features)
     finally:
@@ -228,9 +237,12 @@ def training_curve(model: PipelineModel, split: DataFrame, label: str = LABEL) -
         features = tree.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}") \
             .transform(features)
     contrib = F.array(*[F.col(f"_t{i}") * F.lit(w) for i, w in enumerate(weights)])
-    margins = F.transform(F.sequence(F.lit(1), F.lit(len(weights))),
-                          lambda k: F.aggregate(F.slice(contrib, 1, k), F.lit(0.0),
-                                                lambda acc, x: acc + x))
+    start = F.struct(F.array().cast("array<double>").alias("m"), F.lit(0.0).alias("s"))
+    margins = F.aggregate(
+        contrib, start,
+        lambda acc, x: F.struct(F.array_append(acc["m"], acc["s"] + x).alias("m"),
+                                (acc["s"] + x).alias("s")),
+        lambda acc: acc["m"])
     rows = features.select("dataset", "_y", F.posexplode(margins).alias("_r", "_m")) \
         .withColumn("round", (F.col("_r") + 1).cast("int")) \
         .withColumn("_p", 1.0 / (1.0 + F.exp(-2.0 * F.col("_m"))))
