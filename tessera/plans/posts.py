@@ -109,14 +109,16 @@ def approx_box_stats(posts: DataFrame, accuracy: int = 10000) -> DataFrame:
     return total.unionByName(typed).select(*BOX_COLUMNS)
 
 
-def _whole_table_fences(posts: DataFrame) -> DataFrame:
-    return box_stats(posts).filter(F.col("is_total")).select("metric", "lower_fence", "upper_fence")
+def whole_table_stats(long: DataFrame) -> DataFrame:
+    """Quartiles and fences of each metric over all rows (one row per metric)."""
+    return exact_box_stats(value_counts(long, ["metric"], "value"), ["metric"], "value")
 
 
 def iqr_outliers(posts: DataFrame) -> DataFrame:
     """Post rows strictly outside the whole-table fences, ranked per metric by value."""
-    fences = F.broadcast(_whole_table_fences(posts))  # one row per metric
     long = metrics_long(posts)
+    fences = F.broadcast(whole_table_stats(long).select(  # one row per metric
+        "metric", "lower_fence", "upper_fence"))
     out = long.join(fences, "metric", "inner").filter(
         outside(F.col("value"), F.col("lower_fence"), F.col("upper_fence")))
     ranked = positions(out.select("metric", "post_id", "collected_at", "value"),
@@ -124,11 +126,11 @@ def iqr_outliers(posts: DataFrame) -> DataFrame:
     return ranked.select("metric", "position", "post_id", "collected_at", "value")
 
 
-def outlier_counts(posts: DataFrame) -> DataFrame:
-    """Outliers per metric and their share of all rows; every metric appears."""
-    counts = _type_and_total_counts(metrics_long(posts)).filter(F.col("is_total"))
-    stats = _whole_table_fences(posts)
-    flagged = counts.join(F.broadcast(stats), "metric", "inner")
+def count_outside_fences(long: DataFrame, fences: DataFrame) -> DataFrame:
+    """Rows, outliers and their share per metric, given one row of fences per metric."""
+    counts = value_counts(long, ["metric"], "value")
+    flagged = counts.join(F.broadcast(fences.select("metric", "lower_fence", "upper_fence")),
+                          "metric", "inner")
     return flagged.groupBy("metric").agg(
         F.sum("_cnt").cast("long").alias("n_rows"),
         F.sum(F.when(outside(F.col("value"), F.col("lower_fence"), F.col("upper_fence")),
@@ -136,6 +138,12 @@ def outlier_counts(posts: DataFrame) -> DataFrame:
     ).withColumn("outlier_share", F.col("n_outliers") / F.col("n_rows"))
 
 
+def outlier_counts(posts: DataFrame) -> DataFrame:
+    """Outliers per metric and their share of all rows; every metric appears."""
+    long = metrics_long(posts)
+    return count_outside_fences(long, whole_table_stats(long))
+
+
 def metric_tiles(posts: DataFrame) -> DataFrame:
     """Every post row's tile (1-4) of each metric over the whole table."""
     long = metrics_long(posts)
@@ -349,17 +357,24 @@ def post_report(posts: DataFrame, output_dir: str | None = None) -> DataFrame:
     totals. With ``output_dir`` each panel table is also written on its own.
     """
     loaded, _ = load_posts(posts, output_dir)
+    if output_dir is None:
+        loaded = loaded.checkpoint(eager=True)
     loaded_raw = loaded.withColumn("publish_time", F.col("publish_time").cast("string"))
-    counts = post_count_by_type(loaded_raw)
-    nulls = null_profile(loaded.select("follows", "plays", "data_comment"))
-    boxes = box_stats(loaded_raw)
-    outliers = outlier_counts(loaded_raw)
-    daily = daily_aggregates(loaded.withColumn("publish_date", calendar_date("publish_time")))
-    panels = {"posts_by_type": counts, "null_counts": nulls, "box_stats": boxes,
-              "outlier_counts": outliers, "daily_totals": daily}
-    if output_dir is not None:
-        for name, frame in panels.items():
-            write_table(frame, table_at(output_dir, name))
+
+    def keep(frame: DataFrame, name: str) -> DataFrame:
+        # Each panel is computed once: written when a folder is given, else checkpointed.
+        if output_dir is None:
+            return frame.checkpoint(eager=True)
+        write_table(frame, table_at(output_dir, name))
+        return frame.sparkSession.read.parquet(table_at(output_dir, name))
+
+    counts = keep(post_count_by_type(loaded_raw), "posts_by_type")
+    nulls = keep(null_profile(loaded.select("follows", "plays", "data_comment")), "null_counts")
+    boxes = keep(box_stats(loaded_raw), "box_stats")
+    outliers = keep(count_outside_fences(metrics_long(loaded_raw), boxes.filter(F.col("is_total"))),
+                    "outlier_counts")
+    daily = keep(daily_aggregates(loaded.withColumn("publish_date", calendar_date("publish_time"))),
+                 "daily_totals")
 
     def stack(frame, panel, series, label, values):
         return frame.select(F.lit(panel).alias("panel"), series.alias("series"),
