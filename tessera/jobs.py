@@ -208,6 +208,10 @@ def type_mean_variance(spark: SparkSession, folder: str) -> DataFrame:
     return po.type_mean_variance(_posts(spark, folder))
 
 
+def hour_of_day_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return po.hour_of_day_effect(_posts(spark, folder))
+
+
 def post_report(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "post_report", unique=True)
     return po.post_report(_posts(spark, folder), output_dir=out)
@@ -330,6 +334,10 @@ def request_records(spark: SparkSession, folder: str) -> DataFrame:
     return rq.request_records(_requests(spark, folder))
 
 
+def request_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return rq.request_delivery_lag(_requests(spark, folder))
+
+
 def request_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return rq.request_quarantine(_requests(spark, folder))
 

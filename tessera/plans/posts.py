@@ -404,3 +404,17 @@ def post_report(posts: DataFrame, output_dir: str | None = None) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def hour_of_day_effect(posts: DataFrame) -> DataFrame:
+    """Posting volume, mean impressions, likes and likes per mille by hour of publication
+    (0-23); posts whose publish time does not parse are left out."""
+    rows = _with_publish(posts).filter(F.col("publish_ts").isNotNull()) \
+        .withColumn("hour", F.hour("publish_ts").cast("int")) \
+        .withColumn("likes_per_mille", per_mille("likes", "impressions"))
+    return rows.groupBy("hour").agg(
+        F.count(F.lit(1)).cast("long").alias("n_posts"),
+        F.avg(F.col("impressions").cast("double")).alias("mean_impressions"),
+        F.avg(F.col("likes").cast("double")).alias("mean_likes"),
+        F.avg(F.col("likes_per_mille").cast("double")).alias("mean_likes_per_mille"),
+        F.sum("impressions").cast("long").alias("total_impressions"))

@@ -85,3 +85,25 @@ def prediction_responses(requests: DataFrame, predictions: DataFrame) -> DataFra
                        F.array().cast("array<bigint>"))
     return joined.select(REQUEST_ID, "n_records",
                          F.to_json(F.struct(preds.alias("predictions"))).alias("response"))
+
+
+# A first delivery later than this after sending counts as late.
+LATE_AFTER_SECONDS = 600
+
+
+def request_delivery_lag(requests: DataFrame) -> DataFrame:
+    """Intake health of the scoring service per day of sending: requests, deliveries,
+    redelivered requests, mean and largest delay of the first delivery in seconds, and
+    requests whose first delivery came more than ten minutes after sending."""
+    per_request = requests.groupBy(REQUEST_ID).agg(
+        F.min("sent_at").alias("sent_at"), F.min("received_at").alias("first_received_at"),
+        F.count(F.lit(1)).alias("_deliveries"))
+    lag = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("first_received_at")) / 1e6
+    rows = per_request.withColumn("sent_date", F.to_date("sent_at")).withColumn("_lag", lag)
+    return rows.groupBy("sent_date").agg(
+        F.count(F.lit(1)).cast("long").alias("n_requests"),
+        F.sum("_deliveries").cast("long").alias("n_deliveries"),
+        F.count_if(F.col("_deliveries") > 1).cast("long").alias("n_redelivered"),
+        F.avg("_lag").alias("mean_lag_seconds"),
+        F.max("_lag").alias("max_lag_seconds"),
+        F.count_if(F.col("_lag") > LATE_AFTER_SECONDS).cast("long").alias("n_late"))
