@@ -70,7 +70,7 @@ def count_outliers(counts: DataFrame, stats: DataFrame, keys: Sequence[str], val
 
 
 def approx_box_stats(df: DataFrame, keys: Sequence[str], value: str,
-                     accuracy: int = 10000) -> DataFrame:
+                     accuracy: int = 10000, rollup: bool = False) -> DataFrame:
     """Approximate quartiles and fences per ``keys`` group in one mergeable aggregation.
 
     The quartiles come from ``percentile_approx`` sketches, which combine map-side, so no
@@ -78,10 +78,17 @@ def approx_box_stats(df: DataFrame, keys: Sequence[str], value: str,
     every real one; null counts and the smallest real value are exact, so a break is null
     exactly when the exact break is. The reported position is within one row plus
     ``n / accuracy`` rows of the exact tile end.
+
+    With ``rollup`` the statistics are computed for every prefix of ``keys`` except the
+    empty one, in the same aggregation; ``_level`` tells how many trailing keys were
+    rolled up (0 for the full key).
     """
     keys = list(keys)
     v = F.col(value)
-    agg = df.groupBy(*keys).agg(
+    grouped = df.rollup(*keys) if rollup else df.groupBy(*keys)
+    extra = [F.grouping_id().alias("_gid")] if rollup else []
+    agg = grouped.agg(
+        *extra,
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(v.isNull()).alias("_nulls"),
         F.min(v).alias("_min"),
@@ -96,6 +103,11 @@ def approx_box_stats(df: DataFrame, keys: Sequence[str], value: str,
         cols.append(F.when(exact_null, F.lit(None))
                     .when(approx == F.lit(_NULL_SENTINEL), F.col("_min"))
                     .otherwise(approx).cast("bigint").alias(name))
-    stats = agg.select(*keys, F.col("n_rows").cast("long"), *cols)
+    if rollup:
+        full = (1 << len(keys)) - 1
+        agg = agg.filter(F.col("_gid") != full).withColumn(
+            "_level", F.bit_count(F.col("_gid")).cast("int"))
+    stats = agg.select(*keys, *(["_level"] if rollup else []), F.col("n_rows").cast("long"),
+                       *cols)
     lower, upper = fences(F.col("q1"), F.col("q3"))
     return stats.withColumn("lower_fence", lower).withColumn("upper_fence", upper)

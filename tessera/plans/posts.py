@@ -100,13 +100,14 @@ def box_stats(posts: DataFrame) -> DataFrame:
 
 
 def approx_box_stats(posts: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """As ``box_stats`` with sketch-based quartiles (one mergeable aggregation)."""
-    long = metrics_long(posts)
-    typed = approx_stats(long, ["metric", "post_type"], "value", accuracy) \
-        .withColumn("is_total", F.lit(False))
-    total = approx_stats(long, ["metric"], "value", accuracy) \
-        .withColumn("is_total", F.lit(True)).withColumn("post_type", F.lit(None).cast("string"))
-    return total.unionByName(typed).select(*BOX_COLUMNS)
+    """As ``box_stats`` with sketch-based quartiles: one scan and one mergeable
+    aggregation over the grouping sets (metric, post type) and (metric)."""
+    stats = approx_stats(metrics_long(posts), ["metric", "post_type"], "value", accuracy,
+                         rollup=True)
+    return stats.withColumn("is_total", F.col("_level") == 1) \
+        .withColumn("post_type", F.when(F.col("is_total"), F.lit(None).cast("string"))
+                    .otherwise(F.col("post_type"))) \
+        .select(*BOX_COLUMNS)
 
 
 def whole_table_stats(long: DataFrame) -> DataFrame:
@@ -213,15 +214,11 @@ def strict_post_load(posts: DataFrame, path: str) -> DataFrame:
 def post_duplicate_keys(posts: DataFrame) -> DataFrame:
     """Post ids in several rows: distinct rows, distinct snapshots and their time span."""
     dup = duplicate_keys(posts.select(*POST_COLUMNS), "post_id", extra=[
+        F.count_distinct("collected_at").cast("long").alias("n_snapshots"),
         F.min("collected_at").alias("first_collected_at"),
         F.max("collected_at").alias("last_collected_at")])
-    # Rows equal in (post_id, collected_at) are identical, so distinct rows of a post are
-    # its distinct snapshots; count them exactly anyway.
-    snaps = posts.select("post_id", "collected_at").dropDuplicates() \
-        .groupBy("post_id").agg(F.count(F.lit(1)).cast("long").alias("n_snapshots"))
-    joined = dup.join(snaps, "post_id", "inner")
-    return joined.select("post_id", "n_rows", "n_distinct", "n_snapshots", "first_collected_at",
-                         "last_collected_at")
+    return dup.select("post_id", "n_rows", "n_distinct", "n_snapshots", "first_collected_at",
+                      "last_collected_at")
 
 
 def post_latest_snapshot(posts: DataFrame) -> DataFrame:
