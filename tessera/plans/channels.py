@@ -18,9 +18,16 @@ from tessera.operators.ranking import positions
 from tessera.plans.tables_io import table_at, write_table
 
 ACQUISITION_COLUMNS = ["customer_id", "channel", "cost", "conversion_rate", "revenue"]
+# The acquisition channels and their ids, as the channel dimension is seeded.
+CHANNELS = [(1, "referral"), (2, "paid advertising"), (3, "email marketing"), (4, "social media")]
 REQUIRED = ["channel", "cost", "conversion_rate", "revenue"]
 
 
+def channel_dimension(spark) -> DataFrame:
+    """The seeded channel dimension (channel_id, name), for exports that come without one."""
+    return spark.createDataFrame(CHANNELS, "channel_id bigint, name string")
+
+
 def channel_encode(acquisitions: DataFrame, channels: DataFrame) -> DataFrame:
     """Each acquisition row with the id of the channel whose name equals its text exactly."""
     coded = encode_dimension(acquisitions, "channel", channels, "name", "channel_id", "channel_id")

@@ -59,6 +59,18 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
                        if f.name in text_fields else F.col(f.name) for f in schema.fields])
 
 
+def scan_csv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read every CSV file of ``folder`` with a header line: with a declared schema when
+    given (see ``read_csv``), else with inferred column types, for exploration."""
+    if schema is not None:
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
+        return read_csv(spark, folder, schema)
+    csv_files(spark, folder)
+    return spark.read.options(**_options()).option("inferSchema", "true") \
+        .option("pathGlobFilter", "*.csv").csv(folder)
+
+
 def read_csv_text(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """Read every CSV file of ``folder`` as text, binding fields to ``names`` by position
     and ignoring the header's own names. Blanks are kept; quoted empty fields read as ''."""

@@ -43,3 +43,20 @@ def test_reading_a_folder_without_csv_fails(spark, scratch):
     os.makedirs(empty)
     with pytest.raises(FileNotFoundError):
         read_csv(spark, empty, "a long")
+
+
+def test_scan_csv_infers_or_declares(spark, scratch):
+    df = spark.createDataFrame([(1, 2.5, "a"), (2, None, "b,c")], "id long, x double, s string")
+    out = f"{scratch}/scan"
+    write_csv(df, out)
+    from tessera.sources.csv import scan_csv
+    inferred = scan_csv(spark, out)
+    assert dict(inferred.dtypes) == {"id": "int", "x": "double", "s": "string"}
+    declared = scan_csv(spark, out, "id long, x double, s string")
+    assert sorted(declared.collect()) == sorted(df.collect())
+
+
+def test_seeded_channel_dimension(spark, root):
+    from tessera.plans.channels import channel_dimension
+    given = read_table(spark, f"{root}/sf0.001", "acq_channels")
+    assert sorted(channel_dimension(spark).collect()) == sorted(given.collect())
