@@ -2,8 +2,10 @@
 (``<folder>/<table>.parquet``) and returns the job's result as a DataFrame.
 
 Jobs that write tables, exports, models or streaming checkpoints put them under the
-session's shared folder (``spark.checkpoint.dir``), in a fresh sub-folder per run; the
-classifier is trained once per data folder and reused by the scoring jobs.
+session's shared folder (``spark.checkpoint.dir``), in a fresh sub-folder per run. The
+classifier is saved per data folder by ``classifier_train_and_score``; the scheduled
+``score_request_batch`` fails without it, while the exploratory scoring jobs train it
+first when it is missing.
 """
 
 from __future__ import annotations
@@ -343,8 +345,11 @@ def request_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_request_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled scoring with the model ``classifier_train_and_score`` saved for this
+    folder; fails with ``ModelNotFound`` when there is none."""
+    model = clf.load_model(model_folder(spark, folder))
     out = work_path(spark, "score_request_batch", unique=True)
-    rq.score_request_batch(_requests(spark, folder), saved_classifier(spark, folder), out)
+    rq.score_request_batch(_requests(spark, folder), model, out)
     return spark.read.parquet(f"{out}/predictions")
 
 
