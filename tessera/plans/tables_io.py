@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a Parquet table at ``path``, replacing what was there."""
+    """Write ``df`` as a Parquet table at ``path``; by default it replaces the table that
+    was there, as a reload of that table should."""
     df.write.mode(mode).parquet(path)
 
 

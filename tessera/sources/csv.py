@@ -24,14 +24,15 @@ def _options() -> dict[str, str]:
             "nanValue": "NaN", "encoding": "UTF-8"}
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
-    """Write ``df`` as CSV files with a header into ``folder`` (replacing it).
+def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV files with a header into ``folder``, which must not exist yet
+    unless ``mode`` says otherwise.
 
     Fields are quoted when needed with quotes doubled, blanks are never trimmed, an
     empty string is written as ``""`` and a null as nothing, timestamps keep
     microseconds and NaN is written as ``NaN``.
     """
-    df.write.mode("overwrite").options(**_options()).option("emptyValue", '""').csv(folder)
+    df.write.mode(mode).options(**_options()).option("emptyValue", '""').csv(folder)
 
 
 def csv_files(spark: SparkSession, folder: str) -> list[str]:

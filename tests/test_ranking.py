@@ -34,7 +34,7 @@ def test_hot_key_is_ranked_across_partitions(spark):
         assert n == (3000 if k == "hot" else 7)
 
 
-def ntile_reference(pdf, keys, order):
+def ntile_expected(pdf, keys, order):
     con = duckdb.connect()
     con.register("t", pdf)
     part = f"PARTITION BY {', '.join(keys)}" if keys else ""
@@ -52,7 +52,7 @@ def test_tiles_equal_window_ntile(spark, rows, parts):
     tiled = assign_tiles(df, ["g"], ["v", "id"]).select("id", "tile").collect()
     got = {r["id"]: r["tile"] for r in tiled}
     pdf = pd.DataFrame(data, columns=["id", "g", "v"]).astype({"v": "Int64"})
-    want = ntile_reference(pdf, ["g"], ["v", "id"])
+    want = ntile_expected(pdf, ["g"], ["v", "id"])
     assert got == dict(zip(want["id"], want["tile"]))
 
 
