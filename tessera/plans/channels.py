@@ -114,12 +114,17 @@ def load_customers(acquisitions: DataFrame, channels: DataFrame,
     quarantine = bad_single.unionByName(bad_keys)
 
     if output_dir is not None:
-        loaded = loaded.checkpoint(eager=True)
-        n_loaded = loaded.count()
-        if n_loaded < 2:
-            raise C.ConstraintViolation(f"customer load rejected: only {n_loaded} rows load")
-        write_table(loaded, table_at(output_dir, "customer"))
-        write_table(quarantine, table_at(output_dir, "customer_quarantine"))
+        # Both outputs derive from the deduplicated rows; keep them while writing.
+        distinct.persist()
+        try:
+            loaded = loaded.checkpoint(eager=True)
+            n_loaded = loaded.count()
+            if n_loaded < 2:
+                raise C.ConstraintViolation(f"customer load rejected: only {n_loaded} rows load")
+            write_table(loaded, table_at(output_dir, "customer"))
+            write_table(quarantine, table_at(output_dir, "customer_quarantine"))
+        finally:
+            distinct.unpersist()
     return loaded, quarantine
 
 
@@ -177,18 +182,20 @@ def channel_ltv_box_stats(acquisitions: DataFrame, channels: DataFrame) -> DataF
                         "lower_fence", "upper_fence", "n_outliers")
 
 
-def read_acquisitions_csv(spark, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_acquisitions_csv(spark, folder: str,
+                          multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
     """Read every CSV file of an acquisition export, binding fields by position.
 
     Header names are ignored. The texts '', 'NA', 'NaN' and 'null' read as null in every
     column; other text, blanks included, is kept. Integral decimals such as '2654.0' read
     as integers. Returns (rows, violations); a violation is a record whose customer_id,
     cost, conversion_rate or revenue text is present but not a valid value of its type
-    (a revenue must be integral), reported with its 0-based field position.
+    (a revenue must be integral), reported with the column name. ``multi_line=False``
+    lets Spark split large files when no field holds a line break.
     """
     from tessera.sources.csv import integral_long, null_tokens, read_csv_text
 
-    text = read_csv_text(spark, folder, ACQUISITION_COLUMNS)
+    text = read_csv_text(spark, folder, ACQUISITION_COLUMNS, multi_line=multi_line)
     raw = text.select(*[null_tokens(c).alias(c) for c in ACQUISITION_COLUMNS])
     typed = raw.select(
         integral_long(F.col("customer_id")).alias("customer_id"), "channel",

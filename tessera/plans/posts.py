@@ -271,12 +271,17 @@ def load_posts(posts: DataFrame, output_dir: str | None = None) -> tuple[DataFra
     quarantine = flagged.filter(F.size("_failed") > 0) \
         .withColumn("failed_rules", F.array_join("_failed", ",")).drop("_failed")
     if output_dir is not None:
-        loaded = loaded.checkpoint(eager=True)
-        n_loaded = loaded.count()
-        if n_loaded < 2:
-            raise C.ConstraintViolation(f"post load rejected: only {n_loaded} rows load")
-        write_table(loaded, table_at(output_dir, "post"))
-        write_table(quarantine, table_at(output_dir, "post_quarantine"))
+        # Both outputs derive from the latest snapshots; keep them while writing.
+        flagged.persist()
+        try:
+            loaded = loaded.checkpoint(eager=True)
+            n_loaded = loaded.count()
+            if n_loaded < 2:
+                raise C.ConstraintViolation(f"post load rejected: only {n_loaded} rows load")
+            write_table(loaded, table_at(output_dir, "post"))
+            write_table(quarantine, table_at(output_dir, "post_quarantine"))
+        finally:
+            flagged.unpersist()
     return loaded, quarantine
 
 

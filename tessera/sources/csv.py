@@ -47,14 +47,18 @@ def csv_files(spark: SparkSession, folder: str) -> list[str]:
     return files
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, schema: StructType,
+             multi_line: bool = True) -> DataFrame:
     """Read every CSV file of ``folder`` with a declared schema (fields bind by position).
 
-    Fails with ``FileNotFoundError`` when the folder holds no CSV file.
+    Fails with ``FileNotFoundError`` when the folder holds no CSV file. Quoted fields may
+    span lines, which makes each file one task; ``multi_line=False`` lets Spark split
+    large files whose fields hold no line breaks.
     """
     csv_files(spark, folder)
     text_fields = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
     df = spark.read.schema(schema).options(**_options()).option("emptyValue", _EMPTY) \
+        .option("multiLine", str(multi_line).lower()) \
         .option("pathGlobFilter", "*.csv").option("mode", "FAILFAST").csv(folder)
     return df.select(*[F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
                        if f.name in text_fields else F.col(f.name) for f in schema.fields])
@@ -72,13 +76,15 @@ def scan_csv(spark: SparkSession, folder: str, schema: StructType | str | None =
         .option("pathGlobFilter", "*.csv").csv(folder)
 
 
-def read_csv_text(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def read_csv_text(spark: SparkSession, folder: str, names: Sequence[str],
+                  multi_line: bool = True) -> DataFrame:
     """Read every CSV file of ``folder`` as text, binding fields to ``names`` by position
     and ignoring the header's own names. Blanks are kept; quoted empty fields read as ''."""
     csv_files(spark, folder)
     schema = StructType([StructField(n, StringType(), True) for n in names])
     opts = _options()
     df = spark.read.schema(schema).options(**opts).option("enforceSchema", "true") \
+        .option("multiLine", str(multi_line).lower()) \
         .option("emptyValue", _EMPTY).option("pathGlobFilter", "*.csv").csv(folder)
     return df.select(*[F.when(F.col(n) == _EMPTY, F.lit("")).otherwise(F.col(n)).alias(n)
                        for n in names])
