@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shuffle_partitions
+from tessera.session import shuffle_partitions, stage
 
 BEFORE = "_before"
 GROUP_SIZE = "_n"
@@ -49,9 +49,8 @@ def running_counts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     base = df.withColumn("_w", w)
     sort_cols = [F.col(c).asc_nulls_first() for c in keys + order]
-    ranged = (base.repartitionByRange(parts, *sort_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = stage(base.repartitionByRange(parts, *sort_cols)
+                   .withColumn("_pid", F.spark_partition_id()), "ranks")
 
     chunk = Window.partitionBy("_pid", *keys)
     ordered_chunk = chunk.orderBy(*[F.col(c).asc_nulls_first() for c in order]) \
