@@ -210,6 +210,10 @@ def type_mean_variance(spark: SparkSession, folder: str) -> DataFrame:
     return po.type_mean_variance(_posts(spark, folder))
 
 
+def account_engagement_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return po.account_engagement_ranking(_posts(spark, folder))
+
+
 def hour_of_day_effect(spark: SparkSession, folder: str) -> DataFrame:
     return po.hour_of_day_effect(_posts(spark, folder))
 

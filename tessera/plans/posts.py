@@ -420,3 +420,20 @@ def hour_of_day_effect(posts: DataFrame) -> DataFrame:
         F.avg(F.col("likes").cast("double")).alias("mean_likes"),
         F.avg(F.col("likes_per_mille").cast("double")).alias("mean_likes_per_mille"),
         F.sum("impressions").cast("long").alias("total_impressions"))
+
+
+def account_engagement_ranking(posts: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` accounts by median likes per thousand impressions (the tile-2 break, as
+    in ``box_stats``), then by post count, then account id; accounts whose median is null
+    rank last. A top-k report: the limit is the point of it."""
+    long = metrics_long(posts, "account_id").filter(F.col("metric") == "likes_per_mille")
+    counts = value_counts(long, ["account_id"], "value")
+    stats = exact_box_stats(counts, ["account_id"], "value")
+    ordered = stats.withColumn(
+        "_by_median", F.when(F.col("median").isNull(), F.lit(2 ** 63 - 1))
+        .otherwise(-F.col("median"))).withColumn("_by_posts", -F.col("n_rows"))
+    ranked = positions(ordered, ["_by_median", "_by_posts", "account_id"], cast="int")
+    return ranked.filter(F.col("position") <= top).select(
+        "position", "account_id", F.col("n_rows").alias("n_posts"),
+        F.col("median").alias("median_likes_per_mille"),
+        F.col("q1").alias("q1_likes_per_mille"), F.col("q3").alias("q3_likes_per_mille"))
