@@ -67,13 +67,3 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size explicit repartitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def stage(df, name: str):
-    """Write ``df`` as a Parquet table in a fresh folder under the shared folder and read
-    it back: this fixes its content once (cutting the lineage, like a checkpoint) while
-    letting later reads prune columns."""
-    spark = df.sparkSession
-    path = work_path(spark, "stage", name, unique=True)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
