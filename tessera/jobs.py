@@ -230,27 +230,33 @@ def _split(spark, folder):
     return clf.train_valid_split(_samples(spark, folder))
 
 
-def model_folder(spark: SparkSession, folder: str) -> str:
-    """Where the classifier trained on ``folder`` is kept."""
+def model_registry(spark: SparkSession, folder: str) -> str:
+    """Table listing the classifier versions trained on ``folder``."""
     tag = hashlib.sha1(f"{folder.rstrip('/')}|{__version__}|{clf.ROUNDS}".encode()).hexdigest()[:16]
-    return work_path(spark, "models", tag)
+    return work_path(spark, "models", tag, "versions")
+
+
+def latest_classifier(spark: SparkSession, folder: str) -> PipelineModel:
+    """The newest saved classifier for ``folder``; ``ModelNotFound`` when there is none."""
+    return clf.load_model(clf.latest_model_folder(spark, model_registry(spark, folder)))
 
 
 def train_classifier(spark: SparkSession, folder: str) -> tuple[str, PipelineModel, DataFrame]:
-    """Train on the data folder and save the model; returns (model folder, model, split)."""
+    """Train on the data folder and publish a new model version; returns (its folder,
+    model, split)."""
     split = _split(spark, folder).checkpoint(eager=True)
     model, stats = clf.fit_classifier(split)
-    target = model_folder(spark, folder)
-    clf.save_model(model, stats, target)
-    _TRAINED[target] = model
+    registry = model_registry(spark, folder)
+    target = work_path(spark, "models", registry.rsplit("/", 2)[-2], unique=True)
+    clf.publish_model(spark, model, stats, registry, target)
+    _TRAINED[registry] = model
     return target, model, split
 
 
 def saved_classifier(spark: SparkSession, folder: str) -> PipelineModel:
     """The saved classifier for ``folder``, training it first if none was saved yet."""
-    target = model_folder(spark, folder)
     try:
-        return clf.load_model(target)
+        return latest_classifier(spark, folder)
     except clf.ModelNotFound:
         return train_classifier(spark, folder)[1]
 
@@ -315,8 +321,7 @@ def holdout_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    target = model_folder(spark, folder)
-    model = _TRAINED.get(target) or train_classifier(spark, folder)[1]
+    model = _TRAINED.get(model_registry(spark, folder)) or train_classifier(spark, folder)[1]
     copy = work_path(spark, "model_roundtrip", unique=True)
     split = _split(spark, folder)
     clf.save_model(model, clf.scaler_fit(split.filter(F.col("split") == "train")), copy)
@@ -351,7 +356,7 @@ def request_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def score_request_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled scoring with the model ``classifier_train_and_score`` saved for this
     folder; fails with ``ModelNotFound`` when there is none."""
-    model = clf.load_model(model_folder(spark, folder))
+    model = latest_classifier(spark, folder)
     out = work_path(spark, "score_request_batch", unique=True)
     rq.score_request_batch(_requests(spark, folder), model, out)
     return spark.read.parquet(f"{out}/predictions")

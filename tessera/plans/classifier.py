@@ -185,9 +185,10 @@ def fit_classifier(split: DataFrame, features: Sequence[str] = FEATURES,
 
 
 def save_model(model: PipelineModel, stats: DataFrame, folder: str) -> None:
-    """Save the pipeline and its scaler statistics together under ``folder``."""
-    model.write().overwrite().save(f"{folder.rstrip('/')}/pipeline")
-    write_table(stats, f"{folder.rstrip('/')}/scaler_stats")
+    """Save the pipeline and its scaler statistics together under ``folder``, which must
+    not exist yet."""
+    model.write().save(f"{folder.rstrip('/')}/pipeline")
+    write_table(stats, f"{folder.rstrip('/')}/scaler_stats", mode="errorifexists")
 
 
 def load_model(folder: str) -> PipelineModel:
@@ -198,6 +199,27 @@ def load_model(folder: str) -> PipelineModel:
         raise ModelNotFound(f"no saved classifier at {folder}: train one first") from err
 
 
+def publish_model(spark, model: PipelineModel, stats: DataFrame, registry: str,
+                  folder: str) -> None:
+    """Save a model into the fresh ``folder`` and append it to the ``registry`` table of
+    saved versions; earlier versions are kept."""
+    save_model(model, stats, folder)
+    entry = spark.createDataFrame([(folder,)], "folder string") \
+        .withColumn("saved_at", F.current_timestamp())
+    entry.write.mode("append").parquet(registry)
+
+
+def latest_model_folder(spark, registry: str) -> str:
+    """Folder of the newest version in a model registry; ``ModelNotFound`` when empty."""
+    try:
+        newest = spark.read.parquet(registry).agg(F.max(F.struct("saved_at", "folder"))).collect()
+    except Exception as err:
+        raise ModelNotFound(f"no saved classifier in {registry}: train one first") from err
+    if not newest or newest[0][0] is None:
+        raise ModelNotFound(f"no saved classifier in {registry}: train one first")
+    return newest[0][0]["folder"]
+
+
 def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
     """Probability of label 1 and the 0/1 label (1 only when probability > 0.5)."""
     scored = model.transform(rows)
