@@ -36,7 +36,8 @@ breaks AS (
     FROM tiled GROUP BY metric, is_total, post_type
 ),
 stats AS (
-    SELECT *, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
+    SELECT *, CAST(q1 AS DOUBLE) - 1.5 * (CAST(q3 AS DOUBLE) - CAST(q1 AS DOUBLE)) AS lower_fence,
+           CAST(q3 AS DOUBLE) + 1.5 * (CAST(q3 AS DOUBLE) - CAST(q1 AS DOUBLE)) AS upper_fence
     FROM breaks
 )
 SELECT metric, is_total, post_type, CAST(n_rows AS BIGINT) AS n_rows, CAST(q1 AS BIGINT) AS q1, CAST(median AS BIGINT) AS median, CAST(q3 AS BIGINT) AS q3, lower_fence, upper_fence FROM stats
