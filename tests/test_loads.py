@@ -68,3 +68,11 @@ def test_snapshot_upserts_are_order_free_and_idempotent(spark, root, scratch):
     P.upsert_snapshots(spark, new, b)
     assert sorted(spark.read.parquet(a).collect()) == want
     assert sorted(spark.read.parquet(b).collect()) == want
+
+
+def test_join_dimension_drops_unmatched_facts(spark):
+    from tessera.operators.joins import join_dimension
+    facts = spark.createDataFrame([(1, 1), (2, 2), (3, None), (4, 9)], "id long, channel_id long")
+    dim = spark.createDataFrame([(1, "referral"), (2, "email marketing")], "cid long, name string")
+    got = sorted((r["id"], r["name"]) for r in join_dimension(facts, "channel_id", dim, "cid").collect())
+    assert got == [(1, "referral"), (2, "email marketing")]
