@@ -21,7 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shuffle_partitions
 
 BEFORE = "_before"
 GROUP_SIZE = "_n"
@@ -44,14 +43,14 @@ def running_counts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     every row weighs 1. Null keys form their own group.
     """
     keys, order = list(keys), list(order)
-    spark = df.sparkSession
-    parts = num_partitions or shuffle_partitions(spark)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     base = df.withColumn("_w", w)
     sort_cols = [F.col(c).asc_nulls_first() for c in keys + order]
-    ranged = (base.repartitionByRange(parts, *sort_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    # Without an explicit count, adaptive execution may merge neighbouring ranges to fit
+    # the data; the partition number is taken after that and checkpointed with the rows.
+    ranged = base.repartitionByRange(num_partitions, *sort_cols) if num_partitions \
+        else base.repartitionByRange(*sort_cols)
+    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
 
     chunk = Window.partitionBy("_pid", *keys)
     ordered_chunk = chunk.orderBy(*[F.col(c).asc_nulls_first() for c in order]) \
