@@ -32,7 +32,9 @@ def main() -> None:
     parser.add_argument("--master", default=None)
     args = parser.parse_args()
     if args.job == "list":
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:30} {doc[0] if doc else ''}")
         return
     if args.job not in job_names() or not args.input or not args.output:
         parser.error("give a job name (see 'list'), an input folder and an output folder")

@@ -52,42 +52,51 @@ def _requests(spark, folder):
 # ---- channel value -------------------------------------------------------------------
 
 def channel_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each acquisition row with the id of the channel whose name matches its text exactly."""
     return ch.channel_encode(*_acq(spark, folder))
 
 
 def lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Each acquisition row with its lifetime value (revenue - cost) * conversion_rate / cost."""
     return ch.lifetime_value(_acq(spark, folder)[0])
 
 
 def customer_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every constraint violation the strict customer load checks, per customer id and rule."""
     return ch.customer_violations(*_acq(spark, folder))
 
 
 def customer_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids in several rows, telling exact repeats from conflicting rows."""
     return ch.customer_duplicate_keys(_acq(spark, folder)[0])
 
 
 def unknown_channel_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel texts that match no dimension name, with row and customer counts."""
     return ch.unknown_channel_report(*_acq(spark, folder))
 
 
 def customer_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed customer table; rows breaking its constraints are quarantined."""
     out = work_path(spark, "customer_load", unique=True)
     ch.load_customers(*_acq(spark, folder), output_dir=out)
     return spark.read.parquet(f"{out}/customer")
 
 
 def channel_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole channel job: load, report unknown channels, rank channels by mean cost, revenue, rate and lifetime value."""
     out = work_path(spark, "channel_value_report", unique=True)
     ch.channel_value_report(*_acq(spark, folder), output_dir=out)
     return spark.read.parquet(f"{out}/channel_report")
 
 
 def channel_ltv_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles, Tukey fences and outlier counts of lifetime value per channel."""
     return ch.channel_ltv_box_stats(*_acq(spark, folder))
 
 
 def channel_means_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-channel running means maintained over acquisitions read as a stream."""
     run = work_path(spark, "channel_means_stream", unique=True)
     query = sagg.start_channel_means(stream_table(spark, folder, "acquisitions"),
                                      read_table(spark, folder, "acq_channels"),
@@ -101,77 +110,95 @@ def channel_means_stream(spark: SparkSession, folder: str) -> DataFrame:
 # ---- post exploration ----------------------------------------------------------------
 
 def post_engagement_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's impressions and likes, shares, follows and reach per thousand impressions."""
     return po.post_engagement_ratios(_posts(spark, folder))
 
 
 def post_metrics_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The five post metrics as one long (post, metric, value) table, nulls kept."""
     return po.post_metrics_long(_posts(spark, folder))
 
 
 def quartile_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tile-maximum quartile breaks of each metric over all posts."""
     return po.quartile_breaks(_posts(spark, folder))
 
 
 def quartile_breaks_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Tile-maximum quartile breaks of each metric within each post type."""
     return po.quartile_breaks_by_type(_posts(spark, folder))
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles and Tukey fences of each metric for all posts and per post type."""
     return po.box_stats(_posts(spark, folder))
 
 
 def approx_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based box statistics within a stated rank error, in one aggregation."""
     return po.approx_box_stats(_posts(spark, folder))
 
 
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts outside the whole-table fences of each metric, ranked by value."""
     return po.iqr_outliers(_posts(spark, folder))
 
 
 def outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Outliers per metric and their share of all posts."""
     return po.outlier_counts(_posts(spark, folder))
 
 
 def metric_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's equal-count tile (1-4) of each metric over all posts."""
     return po.metric_tiles(_posts(spark, folder))
 
 
 def type_metric_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's equal-count tile (1-4) of each metric within its post type."""
     return po.type_metric_tiles(_posts(spark, folder))
 
 
 def box_stats_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Box statistics and outlier counts of each metric per publishing account."""
     return po.box_stats_by_account(_posts(spark, folder))
 
 
 def follows_zero_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Box statistics of follows per mille when a missing follow count means zero."""
     return po.follows_zero_box_stats(_posts(spark, folder))
 
 
 def publish_time_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Export publish-time text parsed to a wall-clock timestamp and date."""
     return po.publish_time_parse(_posts(spark, folder))
 
 
 def post_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every constraint violation the strict post load checks, per post id and rule."""
     return po.post_violations(_posts(spark, folder))
 
 
 def post_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Post ids in several rows, telling exact repeats from re-collected snapshots."""
     return po.post_duplicate_keys(_posts(spark, folder))
 
 
 def post_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed post table from the latest snapshot of each post; bad snapshots are quarantined."""
     out = work_path(spark, "post_load", unique=True)
     po.load_posts(_posts(spark, folder), output_dir=out)
     return spark.read.parquet(f"{out}/post")
 
 
 def post_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Upserts all snapshots into a post snapshot table, newest collection winning."""
     path = work_path(spark, "post_snapshots", unique=True)
     return po.upsert_snapshots(spark, _posts(spark, folder), path)
 
 
 def posts_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts written as CSV and read back with a declared schema, losing nothing."""
     posts = _posts(spark, folder)
     out = work_path(spark, "posts_csv", unique=True)
     write_csv(posts, out)
@@ -179,18 +206,22 @@ def posts_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null count of every post column."""
     return po.post_null_profile(_posts(spark, folder))
 
 
 def post_count_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts per exact post type, smallest count first."""
     return po.post_count_by_type(_posts(spark, folder))
 
 
 def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, impressions and likes per publication date, in date order."""
     return po.daily_totals(_posts(spark, folder))
 
 
 def daily_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals maintained over posts read as a stream, late rows included."""
     run = work_path(spark, "daily_totals_stream", unique=True)
     query = sagg.start_daily_totals(stream_table(spark, folder, "posts"), f"{run}/totals",
                                     f"{run}/checkpoint")
@@ -200,26 +231,32 @@ def daily_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_totals_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, impressions and likes per account and publication date."""
     return po.daily_totals_by_account(_posts(spark, folder))
 
 
 def weekday_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting volume, mean impressions and likes per ISO weekday."""
     return po.weekday_effect(_posts(spark, folder))
 
 
 def type_mean_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and variance of impressions and mean ratios per post type."""
     return po.type_mean_variance(_posts(spark, folder))
 
 
 def account_engagement_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 accounts with the highest median likes per thousand impressions."""
     return po.account_engagement_ranking(_posts(spark, folder))
 
 
 def hour_of_day_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting volume, mean impressions, likes and likes per mille per hour of publication."""
     return po.hour_of_day_effect(_posts(spark, folder))
 
 
 def post_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole post job: load under constraints, then the data of the eight report panels."""
     out = work_path(spark, "post_report", unique=True)
     return po.post_report(_posts(spark, folder), output_dir=out)
 
@@ -262,34 +299,41 @@ def saved_classifier(spark: SparkSession, folder: str) -> PipelineModel:
 
 
 def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each labelled sample marked 'train' (first 70% in sample id order) or 'valid'."""
     return _split(spark, folder).select("sample_id", "split", "target")
 
 
 def split_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Label counts and shares in the training and validation sets."""
     return clf.split_label_counts(_split(spark, folder))
 
 
 def sample_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and NaN counts of every labelled-sample column."""
     return null_profile(_samples(spark, folder), count_nan=True)
 
 
 def holdout_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation rows without label, unscaled, exported as CSV files."""
     out = work_path(spark, "holdout_export", unique=True)
     return clf.export_holdout(_split(spark, folder), out)
 
 
 def holdout_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported test set read back from every CSV file with a declared schema."""
     out = work_path(spark, "holdout_export", unique=True)
     rows = clf.export_holdout(_split(spark, folder), out)
     return read_csv(spark, out, rows.schema)
 
 
 def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Training mean and population deviation of the scaled columns."""
     split = _split(spark, folder)
     return clf.scaler_fit(split.filter(F.col("split") == "train"))
 
 
 def scaler_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """All samples with the scaled columns standardised by the training statistics."""
     split = _split(spark, folder).checkpoint(eager=True)
     stats = clf.scaler_fit(split.filter(F.col("split") == "train"))
     scaled = clf.scaler_apply(split, stats)
@@ -307,20 +351,24 @@ def classifier_train_and_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Log loss and error on training and validation rows after each boosting round."""
     return clf.training_curve(saved_classifier(spark, folder), _split(spark, folder))
 
 
 def best_round_select(spark: SparkSession, folder: str) -> DataFrame:
+    """The boosting round with the lowest validation log loss."""
     curve = training_curve(spark, folder).checkpoint(eager=True)
     return clf.best_round(curve)
 
 
 def holdout_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of label 1 and the 0/1 label of each test row under the saved model."""
     model = saved_classifier(spark, folder)
     return clf.score(model, clf.holdout_rows(_split(spark, folder)))
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the in-memory and the reloaded model side by side."""
     model = _TRAINED.get(model_registry(spark, folder)) or train_classifier(spark, folder)[1]
     copy = work_path(spark, "model_roundtrip", unique=True)
     split = _split(spark, folder)
@@ -336,20 +384,24 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_request_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows encoded as JSON record arrays, one payload per batch of 1,000."""
     return encode_record_batches(clf.holdout_rows(_split(spark, folder)), "sample_id", 1000)
 
 
 # ---- scoring requests ----------------------------------------------------------------
 
 def request_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of every valid scoring request, one row per record."""
     return rq.request_records(_requests(spark, folder))
 
 
 def request_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of sending: requests, redeliveries and first-delivery delays."""
     return rq.request_delivery_lag(_requests(spark, folder))
 
 
 def request_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoring requests whose payload cannot be scored, with the reason."""
     return rq.request_quarantine(_requests(spark, folder))
 
 
@@ -363,6 +415,7 @@ def score_request_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests scored once each as they arrive on a stream, restart-safe."""
     model = saved_classifier(spark, folder)
     run = work_path(spark, "score_request_stream", unique=True)
     query = sscore.start_request_scoring(stream_table(spark, folder, "score_requests"), model,
@@ -373,6 +426,7 @@ def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prediction_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON response of each valid request: its predictions in record order."""
     requests = _requests(spark, folder)
     model = saved_classifier(spark, folder)
     predictions = rq.score_request_batch(requests, model)
