@@ -241,6 +241,7 @@ def export_holdout(split: DataFrame, folder: str) -> DataFrame:
 
 
 def trees_of(model: PipelineModel) -> GBTClassificationModel:
+    """The boosted-tree stage of a fitted classifier pipeline."""
     return model.stages[-1]
 
 

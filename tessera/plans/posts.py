@@ -48,6 +48,7 @@ def engagement_ratios(posts: DataFrame, *keep: str) -> DataFrame:
 
 
 def post_engagement_ratios(posts: DataFrame) -> DataFrame:
+    """Each post row with impressions and the four per-mille ratios."""
     return engagement_ratios(posts)
 
 
@@ -59,6 +60,7 @@ def metrics_long(posts: DataFrame, *keep: str) -> DataFrame:
 
 
 def post_metrics_long(posts: DataFrame) -> DataFrame:
+    """The five metrics of every post row as (post_id, collected_at, post_type, metric, value)."""
     return metrics_long(posts).select("post_id", "collected_at", "post_type", "metric", "value")
 
 
@@ -286,6 +288,7 @@ def load_posts(posts: DataFrame, output_dir: str | None = None) -> tuple[DataFra
 
 
 def post_load(posts: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """The loaded post table (see ``load_posts``)."""
     return load_posts(posts, output_dir)[0]
 
 

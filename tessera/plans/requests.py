@@ -30,6 +30,8 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def checked_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Requests (one per id unless ``dedupe`` is off) with their parsed records and the
+    reason they cannot be scored, null when they can."""
     rows = distinct_requests(requests) if dedupe else requests
     return with_payload_check(rows, "payload", KEY, FEATURES)
 

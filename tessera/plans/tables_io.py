@@ -12,4 +12,5 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def table_at(folder: str | None, name: str) -> str | None:
+    """Path of table ``name`` inside ``folder``, or None without a folder."""
     return None if folder is None else f"{folder.rstrip('/')}/{name}"
