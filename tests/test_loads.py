@@ -43,7 +43,8 @@ def test_load_quarantines_conflicting_ids(spark, scratch):
     assert sorted((r["customer_id"], r["rule"]) for r in quarantine.collect()) == \
         [(2, "primary_key"), (2, "primary_key"), (3, "not_null")]
     report = ch.channel_value_report(acq, dim).collect()
-    assert [(r["position"], r["channel_id"], r["n_customers"]) for r in report] == [(1, 2, 1), (2, 1, 1)]
+    assert sorted((r["position"], r["channel_id"], r["n_customers"]) for r in report) == \
+        [(1, 2, 1), (2, 1, 1)]
 
 
 def test_strict_post_load_rejects_long_permalink(spark, root, scratch):
