@@ -290,3 +290,14 @@ def best_round(curve: DataFrame) -> DataFrame:
         F.min(F.struct("logloss", "round", "error")).alias("_b"))
     return best.select(F.col("_b.round").alias("round"), F.col("_b.logloss").alias("logloss"),
                        F.col("_b.error").alias("error"))
+
+
+def refit_to_best_round(split: DataFrame, curve: DataFrame, **settings) -> tuple[PipelineModel, DataFrame, int]:
+    """Retrain with as many rounds as the best validation round of ``curve``.
+
+    Boosting here is deterministic (no row or feature sampling, fixed seed), so the refit
+    reproduces the first trees of the longer run. Returns (model, scaler statistics, rounds).
+    """
+    rounds = best_round(curve).collect()[0]["round"]
+    model, stats = fit_classifier(split, rounds=rounds, **settings)
+    return model, stats, rounds

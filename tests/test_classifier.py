@@ -89,3 +89,17 @@ def test_train_save_load_score_and_curve(spark, scratch):
 def test_loading_a_missing_model_fails(scratch):
     with pytest.raises(clf.ModelNotFound):
         clf.load_model(f"{scratch}/missing")
+
+
+def test_refit_to_best_round_reproduces_the_prefix(spark):
+    split = clf.train_valid_split(rule_samples(spark, 400)).checkpoint()
+    model, _ = clf.fit_classifier(split, rounds=6)
+    curve = clf.training_curve(model, split).checkpoint()
+    refit, _, rounds = clf.refit_to_best_round(split, curve)
+    assert 1 <= rounds <= 6
+    assert len(clf.trees_of(refit).trees) == rounds
+    full = {(r["dataset"], r["round"]): r for r in curve.collect()}
+    short = {(r["dataset"], r["round"]): r for r in clf.training_curve(refit, split).collect()}
+    for key, r in short.items():
+        assert abs(r["logloss"] - full[key]["logloss"]) < 1e-12
+        assert r["error"] == full[key]["error"]
