@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpointed
+
 
 BEFORE = "_before"
 GROUP_SIZE = "_n"
@@ -50,7 +52,7 @@ def running_counts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     # the data; the partition number is taken after that and checkpointed with the rows.
     ranged = base.repartitionByRange(num_partitions, *sort_cols) if num_partitions \
         else base.repartitionByRange(*sort_cols)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = checkpointed(ranged.withColumn("_pid", F.spark_partition_id()))
 
     chunk = Window.partitionBy("_pid", *keys)
     ordered_chunk = chunk.orderBy(*[F.col(c).asc_nulls_first() for c in order]) \

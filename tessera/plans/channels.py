@@ -17,6 +17,7 @@ from tessera.operators.distribution import box_stats, count_outliers, value_coun
 from tessera.operators.joins import bounded_broadcast, encode_dimension
 from tessera.operators.ranking import positions
 from tessera.plans.tables_io import table_at, write_table
+from tessera.session import checkpointed
 from tessera.sources.csv import integral_long, null_tokens, read_csv_text
 
 ACQUISITION_COLUMNS = ["customer_id", "channel", "cost", "conversion_rate", "revenue"]
@@ -118,7 +119,7 @@ def load_customers(acquisitions: DataFrame, channels: DataFrame,
         # Both outputs derive from the deduplicated rows; keep them while writing.
         distinct.persist()
         try:
-            loaded = loaded.checkpoint(eager=True)
+            loaded = checkpointed(loaded)
             n_loaded = loaded.count()
             if n_loaded < 2:
                 raise C.ConstraintViolation(f"customer load rejected: only {n_loaded} rows load")

@@ -24,6 +24,7 @@ from tessera.operators.distribution import (
 from tessera.operators.profile import null_profile
 from tessera.operators.ranking import assign_tiles, positions, tile_breaks
 from tessera.plans.tables_io import table_at, write_table
+from tessera.session import checkpointed
 
 POST_COLUMNS = ["post_id", "account_id", "description", "duration", "publish_time", "permalink",
                 "post_type", "data_comment", "date", "impressions", "reach", "likes", "shares",
@@ -247,7 +248,7 @@ def upsert_snapshots(spark, updates: DataFrame, path: str) -> DataFrame:
         current = spark.read.parquet(path)
     except Exception:  # the table does not exist yet
         current = None
-    merged = merge_snapshots(current, updates).checkpoint(eager=True)
+    merged = checkpointed(merge_snapshots(current, updates))
     write_table(merged, path)
     return spark.read.parquet(path)
 
@@ -276,7 +277,7 @@ def load_posts(posts: DataFrame, output_dir: str | None = None) -> tuple[DataFra
         # Both outputs derive from the latest snapshots; keep them while writing.
         flagged.persist()
         try:
-            loaded = loaded.checkpoint(eager=True)
+            loaded = checkpointed(loaded)
             n_loaded = loaded.count()
             if n_loaded < 2:
                 raise C.ConstraintViolation(f"post load rejected: only {n_loaded} rows load")
@@ -363,13 +364,13 @@ def post_report(posts: DataFrame, output_dir: str | None = None) -> DataFrame:
     """
     loaded, _ = load_posts(posts, output_dir)
     if output_dir is None:
-        loaded = loaded.checkpoint(eager=True)
+        loaded = checkpointed(loaded)
     loaded_raw = loaded.withColumn("publish_time", F.col("publish_time").cast("string"))
 
     def keep(frame: DataFrame, name: str) -> DataFrame:
         # Each panel is computed once: written when a folder is given, else checkpointed.
         if output_dir is None:
-            return frame.checkpoint(eager=True)
+            return checkpointed(frame)
         write_table(frame, table_at(output_dir, name))
         return frame.sparkSession.read.parquet(table_at(output_dir, name))
 

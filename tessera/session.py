@@ -67,3 +67,10 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size explicit repartitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder (set up first if the session has none
+    and runs locally): the rows are computed once and later uses read them back."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
