@@ -39,3 +39,14 @@ def test_iso_weekday(spark):
 def test_threshold_label(spark):
     df = spark.createDataFrame([(0.9,), (0.5,), (0.2,), (float("nan"),), (None,)], "p double")
     assert [r[0] for r in df.select(threshold_label(F.col("p"))).collect()] == [1, 0, 0, None, None]
+
+
+def test_parse_timestamp_keeps_wall_clock_in_a_gap(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-03-10 02:30:00",), ("03/10/2024 02:30",)], "t string")
+        got = [r[0] for r in df.select(parse_timestamp("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [datetime.datetime(2024, 3, 10, 2, 30)] * 2
