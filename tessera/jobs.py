@@ -87,7 +87,7 @@ def channel_value_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whole channel job: load, report unknown channels, rank channels by mean cost, revenue, rate and lifetime value."""
     out = work_path(spark, "channel_value_report", unique=True)
     ch.channel_value_report(*_acq(spark, folder), output_dir=out)
-    return spark.read.parquet(f"{out}/channel_report")
+    return spark.read.parquet(f"{out}/channel_report").orderBy("position")
 
 
 def channel_ltv_box_stats(spark: SparkSession, folder: str) -> DataFrame:
