@@ -400,6 +400,11 @@ def request_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     return rq.request_delivery_lag(_requests(spark, folder))
 
 
+def request_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of sending: exact median and 95th-percentile first-delivery delay."""
+    return rq.request_lag_percentiles(_requests(spark, folder))
+
+
 def request_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring requests whose payload cannot be scored, with the reason."""
     return rq.request_quarantine(_requests(spark, folder))

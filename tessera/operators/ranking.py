@@ -136,3 +136,25 @@ def tile_breaks(df: DataFrame, keys: Sequence[str], value: str, tiles: int = 4,
     groups = ranked.select(*keys, GROUP_SIZE).dropDuplicates(keys)
     grid = groups.withColumn(tile_col, F.explode(F.sequence(F.lit(1), F.lit(tiles))))
     return _null_safe_join(grid, found, [*keys, tile_col], "left")
+
+
+def nearest_rank_percentiles(df: DataFrame, keys: Sequence[str], value: str,
+                             percents: Sequence[int]) -> DataFrame:
+    """Exact nearest-rank percentiles of non-null ``value`` per ``keys`` group.
+
+    The p-th percentile of n values is the value at rank ceil(p * n / 100) in ascending
+    order, computed in integer arithmetic. Values are collapsed to counts first and ranked
+    with ``running_counts``, so a large group never sits in one task. Returns keys,
+    ``n_values`` and one column ``p<percent>`` per requested percent.
+    """
+    keys = list(keys)
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value) \
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+    ranked = running_counts(counts, keys, [value], weight="_cnt")
+    n, before = F.col(GROUP_SIZE), F.col(BEFORE)
+    picks = []
+    for p in percents:
+        rank = F.floor((n * p + 99) / 100).cast("long")
+        hit = (rank > before) & (rank <= before + F.col("_cnt"))
+        picks.append(F.max(F.when(hit, F.col(value))).alias(f"p{p}"))
+    return ranked.groupBy(*keys).agg(F.max(GROUP_SIZE).alias("n_values"), *picks)

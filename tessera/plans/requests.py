@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import nearest_rank_percentiles
 from tessera.plans.classifier import FEATURES, KEY, score
 from tessera.plans.tables_io import table_at, write_table
 from tessera.sources.json_records import explode_records, with_payload_check
@@ -109,3 +110,18 @@ def request_delivery_lag(requests: DataFrame) -> DataFrame:
         F.avg("_lag").alias("mean_lag_seconds"),
         F.max("_lag").alias("max_lag_seconds"),
         F.count_if(F.col("_lag") > LATE_AFTER_SECONDS).cast("long").alias("n_late"))
+
+
+def request_lag_percentiles(requests: DataFrame) -> DataFrame:
+    """Median and 95th-percentile delay (seconds) from sending to first delivery per day
+    of sending, exact by the nearest-rank rule."""
+    per_request = requests.groupBy(REQUEST_ID).agg(
+        F.min("sent_at").alias("sent_at"), F.min("received_at").alias("first_received_at"))
+    lags = per_request.select(
+        F.to_date("sent_at").alias("sent_date"),
+        (F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("first_received_at")) / 1e6)
+        .alias("lag_seconds"))
+    result = nearest_rank_percentiles(lags, ["sent_date"], "lag_seconds", [50, 95])
+    return result.select("sent_date", F.col("n_values").cast("long").alias("n_requests"),
+                         F.col("p50").alias("median_lag_seconds"),
+                         F.col("p95").alias("p95_lag_seconds"))

@@ -63,3 +63,15 @@ def test_tile_breaks_with_weights_equal_unweighted(spark):
     a = [r["tile_break"] for r in tile_breaks(df, ["g"], "v").orderBy("tile").collect()]
     b = [r["tile_break"] for r in tile_breaks(counts, ["g"], "v", weight="c").orderBy("tile").collect()]
     assert a == b == [2, 3, 4, 9]
+
+
+def test_nearest_rank_percentiles(spark):
+    from tessera.operators.ranking import nearest_rank_percentiles
+    rows = [("a", float(v)) for v in range(1, 21)] + [("b", 5.0), ("b", None), ("b", 5.0), ("b", 9.0)]
+    rows += [("hot", float(v % 100)) for v in range(5000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["n_values"], r["p50"], r["p95"])
+           for r in nearest_rank_percentiles(df, ["g"], "v", [50, 95]).collect()}
+    assert got["a"] == (20, 10.0, 19.0)
+    assert got["b"] == (3, 5.0, 9.0)
+    assert got["hot"] == (5000, 49.0, 94.0)
