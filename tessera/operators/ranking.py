@@ -35,14 +35,16 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def running_counts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   weight: str | None = None, num_partitions: int | None = None) -> DataFrame:
+                   weight: str | None = None, num_partitions: int | None = None,
+                   keep_partition: bool = False) -> DataFrame:
     """Add ``_before`` and ``_n`` to every row.
 
     ``_before`` is the total weight of the rows of the same ``keys`` group that come
     earlier when sorting by ``order`` ascending with nulls first; ``_n`` is the group's
     total weight. Rows that tie on ``order`` get distinct consecutive ranks in an
     arbitrary order. ``weight`` names a count column for pre-aggregated input; without it
-    every row weighs 1. Null keys form their own group.
+    every row weighs 1. Null keys form their own group. ``keep_partition`` keeps the
+    ``_pid`` column: the range partition that ranked the row.
     """
     keys, order = list(keys), list(order)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
@@ -70,7 +72,7 @@ def running_counts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     joined = _null_safe_join(local, offsets, ["_pid", *keys], "inner")
     return (joined.withColumn(BEFORE, (F.col("_offset") + F.col("_local")).cast("long"))
             .withColumn(GROUP_SIZE, F.col(GROUP_SIZE).cast("long"))
-            .drop("_offset", "_local", "_pid", "_w"))
+            .drop("_offset", "_local", "_w", *([] if keep_partition else ["_pid"])))
 
 
 def tile_end(j: int | Column, n: Column, tiles: int = 4) -> Column:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import duckdb
 import pandas as pd
@@ -26,9 +27,10 @@ def test_hot_key_is_ranked_across_partitions(spark):
     rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(7)]
     random.Random(3).shuffle(rows)
     df = spark.createDataFrame(rows, "k string, v long")
-    ranked = running_counts(df, ["k"], ["v"], num_partitions=8)
-    assert ranked.rdd.getNumPartitions() >= 1
-    got = {(r["k"], r["v"]): (r[BEFORE], r[GROUP_SIZE]) for r in ranked.collect()}
+    ranked = running_counts(df, ["k"], ["v"], num_partitions=8, keep_partition=True).collect()
+    hot_parts = Counter(r["_pid"] for r in ranked if r["k"] == "hot")
+    assert len(hot_parts) >= 4 and max(hot_parts.values()) <= 3000 // 2
+    got = {(r["k"], r["v"]): (r[BEFORE], r[GROUP_SIZE]) for r in ranked}
     for (k, v), (before, n) in got.items():
         assert before == v
         assert n == (3000 if k == "hot" else 7)
