@@ -31,6 +31,9 @@ from tessera.streaming import scoring as sscore
 from tessera.streaming.runner import read_output, run_available
 
 _TRAINED: dict[str, PipelineModel] = {}
+# Files read per micro-batch by the streaming jobs, so a backlog is worked off in bounded
+# batches rather than one huge one.
+STREAM_FILES_PER_TRIGGER = 1000
 
 
 def _acq(spark, folder):
@@ -98,7 +101,7 @@ def channel_ltv_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 def channel_means_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-channel running means maintained over acquisitions read as a stream."""
     run = work_path(spark, "channel_means_stream", unique=True)
-    query = sagg.start_channel_means(stream_table(spark, folder, "acquisitions"),
+    query = sagg.start_channel_means(stream_table(spark, folder, "acquisitions", STREAM_FILES_PER_TRIGGER),
                                      read_table(spark, folder, "acq_channels"),
                                      f"{run}/means", f"{run}/checkpoint")
     run_available(query)
@@ -223,7 +226,7 @@ def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 def daily_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals maintained over posts read as a stream, late rows included."""
     run = work_path(spark, "daily_totals_stream", unique=True)
-    query = sagg.start_daily_totals(stream_table(spark, folder, "posts"), f"{run}/totals",
+    query = sagg.start_daily_totals(stream_table(spark, folder, "posts", STREAM_FILES_PER_TRIGGER), f"{run}/totals",
                                     f"{run}/checkpoint")
     run_available(query)
     schema = "publish_date date, n_posts bigint, total_impressions bigint, total_likes bigint"
@@ -423,7 +426,7 @@ def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Requests scored once each as they arrive on a stream, restart-safe."""
     model = saved_classifier(spark, folder)
     run = work_path(spark, "score_request_stream", unique=True)
-    query = sscore.start_request_scoring(stream_table(spark, folder, "score_requests"), model,
+    query = sscore.start_request_scoring(stream_table(spark, folder, "score_requests", STREAM_FILES_PER_TRIGGER), model,
                                          f"{run}/out", f"{run}/checkpoint")
     run_available(query)
     out = read_output(spark, f"{run}/out/predictions", sscore.PREDICTION_SCHEMA)
