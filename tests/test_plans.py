@@ -63,3 +63,12 @@ def test_daily_totals_combine_map_side(spark, root):
     plan = plan_of(jobs.daily_totals_by_account(spark, f"{root}/sf0.001"))
     assert "partial_count" in plan and "partial_sum" in plan
     assert "ReadSchema: struct<account_id:bigint,publish_time:string,impressions:bigint,likes:bigint>" in plan
+
+
+@pytest.mark.parametrize("name", ["post_engagement_ratios", "daily_totals_by_account", "weekday_effect",
+                                  "type_mean_variance", "approx_box_stats"])
+def test_post_scans_skip_unused_columns(spark, root, name):
+    plan = plan_of(getattr(jobs, name)(spark, f"{root}/sf0.001"))
+    scanned = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    assert scanned
+    assert all("description" not in cols and "permalink" not in cols for cols in scanned)
