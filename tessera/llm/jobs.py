@@ -2,12 +2,65 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import near_duplicates as near
+from tessera.llm.decontamination import benchmark_hits
+from tessera.llm.language import predict_language, train_language_model
+from tessera.llm.packing import pack
+from tessera.llm.personal_data import KINDS, find_personal_data
 from tessera.sources.tables import read_table
 
+#: Tokenizer file in the folder that the environment variable TOKENIZER_DIR names.
+TOKENIZER = "word_bpe_49k.json"
+
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of distinct 5-word shingles and its near-duplicate group."""
     return near.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items, ten words or more at a time."""
+    found = benchmark_hits(read_table(spark, folder, "documents").select("doc_id", "text"),
+                           read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc.doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "hit_items"), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every token of every document lies in training sequences of 2048 tokens."""
+    return pack(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
+def _fold(folds: int, held_out: int):
+    """Whether a document belongs to the fold that models never learn from."""
+    key = F.crc32(F.col("doc_id").cast("string"))
+    return F.coalesce(F.pmod(key, F.lit(folds)) == held_out, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, learnt from the documents outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    held_out = _fold(4, 2)
+    model = train_language_model(docs.filter(~held_out))
+    found = predict_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return found.select("doc.doc_id", "doc.held_out", "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data or words that reveal it."""
+    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), s["start"], s["end"])), ",")
+    return found.select(
+        "doc.doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS[:4]),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] < 4)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))

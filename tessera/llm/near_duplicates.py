@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.words import mix, split_words, text_slices
+from tessera.llm.words import mix, ranges, split_words, text_slices
 from tessera.session import checkpointed, shuffle_partitions
 
 #: Texts and shingles that are scattered together. Texts are numbered by 16 bits.
@@ -249,7 +249,7 @@ class _Family:
         """Sets not reached so far that are linked with this one."""
         codes = self.codes[self.starts[one] : self.starts[one + 1]]
         level, codes_used = self._cheapest_prefix(one, codes)
-        hits = _ranges(self.lists[codes_used], self.counts[codes_used])
+        hits = ranges(self.lists[codes_used], self.counts[codes_used])
         hits = hits[self.level[hits] <= level]
         matches = np.bincount(self.listed[hits], minlength=len(self.open))
         size = self.sizes[one]
@@ -259,7 +259,7 @@ class _Family:
             return near
         lengths = self.starts[near + 1] - self.starts[near]
         self.marked[codes] = True
-        common = np.add.reduceat(self.marked[self.codes[_ranges(self.starts[near], lengths)]],
+        common = np.add.reduceat(self.marked[self.codes[ranges(self.starts[near], lengths)]],
                                  np.cumsum(lengths) - lengths, dtype=np.int64)
         self.marked[codes] = False
         return near[100 * common >= self.percent * (size + self.sizes[near] - common)]
@@ -275,7 +275,18 @@ class _Family:
         return int(levels[best]), codes[: ends[best]]
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All indices of the ranges that begin at starts, one range after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of docs without all but one document of each near-duplicate group.
+
+    The document with the smallest id stays. Of rows that repeat an id and a text one stays;
+    rows with a null id all stay."""
+    groups = near_duplicates(docs, id_column, text_column).select(
+        F.col(id_column).alias("_id"), (F.col("component_id") != F.col(id_column)).alias("_copy"))
+    listed = checkpointed(groups.filter("_id is not null").groupBy("_id")
+                          .agg(F.max("_copy").alias("_copy"), F.count("*").alias("_rows"))
+                          .filter("_copy or _rows > 1"))
+    own = F.col(id_column) == F.col("_id")
+    once = docs.join(listed, own, "left_anti")
+    repeated = docs.join(listed.filter("not _copy"), own, "left_semi").dropDuplicates([id_column, text_column])
+    return once.unionByName(repeated)

@@ -127,3 +127,9 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.R
             stop = max(start + 1, int(np.searchsorted(ends, before + RANGE_BYTES)))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All indices of the ranges that begin at starts, one range after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
