@@ -21,7 +21,7 @@ from tessera.session import work_path
 from tessera.sources.tables import read_table
 
 #: A text whose best language is less likely than this is in none of the known languages.
-LEAST_LANGUAGE_SCORE = 0.35
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,10 +12,17 @@ from tessera.llm.decontamination import benchmark_hits
 from tessera.llm.language import predict_language, train_language_model
 from tessera.llm.packing import pack
 from tessera.llm.personal_data import KINDS, find_personal_data
+from tessera.llm.quality import judge_quality
+from tessera.llm.repeated_passages import repeated_passages
+from tessera.llm.toxicity import score_toxicity, train_toxicity_model
+from tessera.llm.token_counts import count_tokens, piece_vocabulary
+from tessera.llm.web_archive import read_archive, write_archive
+from tessera.session import work_path
 from tessera.sources.tables import read_table
 
-#: Tokenizer file in the folder that the environment variable TOKENIZER_DIR names.
+#: Tokenizer files in the folder that the environment variable TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +71,37 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc.doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS[:4]),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] < 4)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text measures and whether the quality rules keep it."""
+    found = judge_quality(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                        "n_repeat_words", "base_failed", "kept", "n_removed_words")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels outside the held-out fold."""
+    docs, held_out = read_table(spark, folder, "documents"), _fold(5, 0)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").filter(~held_out))
+    found = score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return found.select("doc.doc_id", "doc.held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share a passage of 50 words or more with another place."""
+    return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of unigram pieces."""
+    vocabulary = piece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    found = count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return found.select("doc.doc_id", "n_tokens")
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives all pages and lists the records that the archive holds."""
+    location = work_path(spark, "web_archive", unique=True)
+    location = location if "://" in location else f"file://{location}"
+    return read_archive(write_archive(read_table(spark, folder, "pages"), location)).drop("payload")
