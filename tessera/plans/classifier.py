@@ -22,13 +22,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import is_missing, threshold_label
 from tessera.operators.ranking import BEFORE, GROUP_SIZE, running_counts
 from tessera.plans.tables_io import write_table
 from tessera.sources.csv import write_csv
+from tessera.sources.tables import path_exists
 
 KEY = "sample_id"
 LABEL = "target"
@@ -193,10 +194,10 @@ def save_model(model: PipelineModel, stats: DataFrame, folder: str) -> None:
 
 def load_model(folder: str) -> PipelineModel:
     """Load a model saved by ``save_model``; a missing folder raises ``ModelNotFound``."""
-    try:
-        return PipelineModel.load(f"{folder.rstrip('/')}/pipeline")
-    except Exception as err:
-        raise ModelNotFound(f"no saved classifier at {folder}: train one first") from err
+    path = f"{folder.rstrip('/')}/pipeline"
+    if not path_exists(SparkSession.getActiveSession(), path):
+        raise ModelNotFound(f"no saved classifier at {folder}: train one first")
+    return PipelineModel.load(path)
 
 
 def publish_model(spark, model: PipelineModel, stats: DataFrame, registry: str,
@@ -211,10 +212,9 @@ def publish_model(spark, model: PipelineModel, stats: DataFrame, registry: str,
 
 def latest_model_folder(spark, registry: str) -> str:
     """Folder of the newest version in a model registry; ``ModelNotFound`` when empty."""
-    try:
+    newest = None
+    if path_exists(spark, registry):
         newest = spark.read.parquet(registry).agg(F.max(F.struct("saved_at", "folder"))).collect()
-    except Exception as err:
-        raise ModelNotFound(f"no saved classifier in {registry}: train one first") from err
     if not newest or newest[0][0] is None:
         raise ModelNotFound(f"no saved classifier in {registry}: train one first")
     return newest[0][0]["folder"]

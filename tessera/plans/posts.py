@@ -25,6 +25,7 @@ from tessera.operators.profile import null_profile
 from tessera.operators.ranking import assign_tiles, positions, tile_breaks
 from tessera.plans.tables_io import table_at, write_table
 from tessera.session import checkpointed
+from tessera.sources.tables import path_exists
 
 POST_COLUMNS = ["post_id", "account_id", "description", "duration", "publish_time", "permalink",
                 "post_type", "data_comment", "date", "impressions", "reach", "likes", "shares",
@@ -244,10 +245,7 @@ def upsert_snapshots(spark, updates: DataFrame, path: str) -> DataFrame:
     The merged result is checkpointed before the table is replaced, so the write never
     reads the files it overwrites.
     """
-    try:
-        current = spark.read.parquet(path)
-    except Exception:  # the table does not exist yet
-        current = None
+    current = spark.read.parquet(path) if path_exists(spark, path) else None
     merged = checkpointed(merge_snapshots(current, updates))
     write_table(merged, path)
     return spark.read.parquet(path)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tessera.sources.tables import path_exists
+
 # Marker for a quoted empty field while reading; it is turned back into '' afterwards so
 # that empty strings and nulls (unquoted empty fields) stay distinct.
 _EMPTY = "\u0000␀empty␀\u0000"
@@ -37,11 +39,10 @@ def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
 
 def csv_files(spark: SparkSession, folder: str) -> list[str]:
     """The CSV files of ``folder``; raises ``FileNotFoundError`` when there is none."""
-    try:
+    files = []
+    if path_exists(spark, folder):
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv") \
             .load(folder).select("path").inputFiles()
-    except Exception as err:
-        raise FileNotFoundError(f"no CSV file in {folder}") from err
     if not files:
         raise FileNotFoundError(f"no CSV file in {folder}")
     return files

@@ -47,10 +47,17 @@ def record_is_valid(element: Column, key: str, values: Sequence[str]) -> Column:
 def with_payload_check(df: DataFrame, payload: str, key: str, values: Sequence[str]) -> DataFrame:
     """Add ``_records`` (the parsed array, null when unusable) and ``reason``: null for a
     valid payload, else the first of 'null_payload', 'not_json', 'not_array',
-    'bad_record' that applies."""
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(payload)))
-    arr = F.try_variant_get(F.col("_v"), "$", "array<variant>")
-    parsed = parsed.withColumn("_records", arr)
+    'bad_record' that applies.
+
+    The parser stops after the first value of a text. So the payload is parsed as the only
+    element of an array and as the only field of an object: text after its value spoils one
+    or the other. Repeated keys are allowed, the last one counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    array = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    parsed = df.withColumn("_a", F.try_variant_get(array, "$", "array<variant>"))
+    parsed = parsed.withColumn("_v", F.when((F.size("_a") == 1) & field.isNotNull(), F.get("_a", F.lit(0))))
+    parsed = parsed.withColumn("_records", F.try_variant_get("_v", "$", "array<variant>")).drop("_a")
     bad = F.exists(F.col("_records"), lambda e: ~record_is_valid(e, key, values))
     reason = (F.when(F.col(payload).isNull(), F.lit(NULL_PAYLOAD))
               .when(F.col("_v").isNull(), F.lit(NOT_JSON))

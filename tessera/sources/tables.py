@@ -15,13 +15,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; a store that cannot be asked raises its error."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream.
 
     The table may be one Parquet file or a folder of files; either way the stream
-    watches ``folder`` and picks up the files whose name matches the table, so new
-    files dropped next to the first are read by later micro-batches.
+    picks up files that arrive later. Next to a single file ``<name>.parquet`` these are
+    named ``<name>-<anything>.parquet``.
     """
     path = table_path(folder, name)
     batch = spark.read.parquet(path)
@@ -31,5 +37,5 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     files = batch.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         # A single-file table: a file stream needs a folder, so watch the parent.
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
+        return reader.option("pathGlobFilter", f"{name}{{,-*}}.parquet").parquet(folder.rstrip("/"))
     return reader.parquet(path)

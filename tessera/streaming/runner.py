@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.sources.tables import path_exists
+
 
 def run_available(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for an ``availableNow`` query to drain its input, re-raising its failure."""
@@ -15,7 +17,6 @@ def run_available(query: StreamingQuery, timeout_s: float | None = None) -> None
 
 def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet output folder, or an empty frame with ``schema`` if nothing was written."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # no micro-batch has written the folder yet
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
