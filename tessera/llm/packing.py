@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tokens import WordTokenizer, tokenizer_json
+from tessera.llm.tokens import tokenizer_json, word_tokenizer
 from tessera.llm.words import text_slices
 from tessera.session import checkpointed
 
@@ -73,7 +73,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_c
 def _cut(tokenizer, sequence_tokens: int, end_token: int):
     """Tokenises documents and cuts them; place numbers a task's pieces of equal steps."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = WordTokenizer(tokenizer.value), TaskContext.get().partitionId(), Counter()
+        encoder, task, seen = word_tokenizer(tokenizer.value), TaskContext.get().partitionId(), Counter()
         end = np.array([end_token], np.uint32)
         for batch in text_slices(batches, "text"):
             ids, bounds = encoder.encode(batch["text"].to_pylist())

@@ -4,15 +4,26 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
 from tessera.llm.words import ranges
 
 #: Distinct words remembered by a task.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 _GAPS = re.compile(r"[ \t\r\n]+")
+# Words of these characters, without "<|", are cut by the tokenizer into runs of letters,
+# single digits and runs of other characters, whatever their case.
+_PLAIN = re.compile(r"(?:(?!<\|)[!-&(-~À-ÖØ-öø-ÿ])+")
+_RUNS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(json: str) -> WordTokenizer:
+    """The tokenizer of this process, with what it learnt in earlier tasks."""
+    return WordTokenizer(json)
 
 
 def tokenizer_json(path: str) -> str:
@@ -21,7 +32,8 @@ def tokenizer_json(path: str) -> str:
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that never joins words across white space.
+    """Encodes texts with a lower-casing tokenizer that never joins letters, digits and other
+    characters, or words across white space.
 
     Each distinct word is then encoded once and its ids are looked up afterwards, which
     gives the same ids as encoding whole texts."""
@@ -31,10 +43,14 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.runs: dict[str, list[int]] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = self.lengths = np.zeros(0, np.int64)
 
@@ -44,17 +60,34 @@ class WordTokenizer:
             self._forget()
         words = [_GAPS.split(text) if text else [] for text in texts]
         flat = [word for found in words for word in found]
-        self._learn([word for word in dict.fromkeys(flat) if word not in self.known])
+        self._learn(list(set(flat) - self.known.keys()))
         codes = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
         lengths = self.lengths[codes]
         ids = self.ids[ranges(self.starts[codes], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return ids, ends[np.cumsum([0, *map(len, words)])]
 
+    def _encode_runs(self, runs: list[str]) -> list[list[int]]:
+        """Encodes many runs as one text: each ends with the next id that ends a word."""
+        encode = lambda text: self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        plain = [run for run in runs if _PLAIN.fullmatch(run)]
+        found = {}
+        for start in range(0, len(plain), 4096):
+            part = plain[start : start + 4096]
+            ids = encode(" ".join(part))
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) == len(part):
+                found.update(zip(part, (ids[a:b] for a, b in zip([0, *ends], ends))))
+        return [found[run] if run in found else encode(run) for run in runs]
+
     def _learn(self, words: list[str]) -> None:
         if not words:
             return
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        parts = [_RUNS.findall(word.lower()) if _PLAIN.fullmatch(word) else [word] for word in words]
+        new = list({run for found in parts for run in found} - self.runs.keys())
+        self.runs.update(zip(new, self._encode_runs(new)))
+        encoded = [self.runs[found[0]] if len(found) == 1 else [i for run in found for i in self.runs[run]]
+                   for found in parts]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
