@@ -101,18 +101,22 @@ class ToxicityModel:
         return words, states, attention, pooled, score
 
     def scores(self, slots: np.ndarray, place: np.ndarray) -> np.ndarray:
-        vectors = self.vectors(slots)
-        return np.concatenate([self._read(vectors, place[k : k + _TOGETHER])[-1]
-                               for k in range(0, len(place), _TOGETHER)] or [np.zeros(0, np.float32)])
+        found = [np.zeros(0, np.float32)]
+        for k in range(0, len(place), _TOGETHER):
+            part = place[k : k + _TOGETHER]
+            real = part[part >= 0]
+            first, last = (int(real.min()), int(real.max()) + 1) if len(real) else (0, 0)
+            found.append(self._read(self.vectors(slots[first:last]), np.where(part < 0, -1, part - first))[-1])
+        return np.concatenate(found)
 
     def train(self, slots: np.ndarray, place: np.ndarray, owner: np.ndarray, toxic: np.ndarray,
               steps: int = 350) -> None:
         label = toxic[owner]
-        inside = place >= 0
-        text, word = np.repeat(owner, inside.sum(axis=1)), slots[place[inside]]
-        pairs = np.unique(word.astype(np.int64) * len(toxic) + text[:, None])
         # What few texts have says nothing of others.
-        self.rare = np.bincount(pairs // len(toxic), minlength=len(self.weights["table"])) < FEWEST_TEXTS
+        texts, ends = np.zeros(len(self.weights["table"]), np.int32), np.searchsorted(owner, np.arange(len(toxic) + 1))
+        for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
+            texts[np.unique(slots[place[a:b][place[a:b] >= 0]])] += 1
+        self.rare = texts < FEWEST_TEXTS
         self.weights["table"][self.rare] = 0
         self._fit(slots, place, label, np.ones(len(place)), steps)
         for _ in range(2):
@@ -176,8 +180,8 @@ class ToxicityModel:
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                         label_column: str = "toxic", toxic: int = 3000, clean: int = 5000,
-                         longest: int = 6000) -> ToxicityModel:
+                         label_column: str = "toxic", toxic: int = 2000, clean: int = 4000,
+                         longest: int = 5000) -> ToxicityModel:
     """Learns from at most `toxic` and `clean` labelled texts, those with the smallest hash of
     their id; of these, texts of more than `longest` characters are left out."""
     label = F.col(label_column).cast("int").alias("label")
