@@ -2,7 +2,8 @@
 (``<folder>/<table>.parquet``) and returns the job's result as a DataFrame.
 
 Jobs that write tables, exports, models or streaming checkpoints put them under the
-session's shared folder (``spark.checkpoint.dir``), in a fresh sub-folder per run. The
+session's shared folder (``spark.checkpoint.dir``), in a fresh sub-folder per run, unless a
+``location`` is given: loads then replace, and upserts merge into, the tables kept there. The
 classifier is saved per data folder by ``classifier_train_and_score``; the scheduled
 ``score_request_batch`` fails without it, while the exploratory scoring jobs train it
 first when it is missing.
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 
 from tessera import __version__
 from tessera.operators.profile import null_profile
+from tessera.plans import channel_trends as ct
 from tessera.plans import channels as ch
 from tessera.plans import classifier as clf
+from tessera.plans import post_trends as pt
 from tessera.plans import posts as po
 from tessera.plans import requests as rq
+from tessera.plans.tables_io import table_at
 from tessera.session import work_path
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.json_records import encode_record_batches
@@ -79,18 +83,31 @@ def unknown_channel_report(spark: SparkSession, folder: str) -> DataFrame:
     return ch.unknown_channel_report(*_acq(spark, folder))
 
 
-def customer_load(spark: SparkSession, folder: str) -> DataFrame:
+def customer_load(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The typed customer table; rows breaking its constraints are quarantined."""
-    out = work_path(spark, "customer_load", unique=True)
-    ch.load_customers(*_acq(spark, folder), output_dir=out)
-    return spark.read.parquet(f"{out}/customer")
+    return ch.customer_load(*_acq(spark, folder), location or work_path(spark, "customer_load", unique=True))
 
 
-def channel_value_report(spark: SparkSession, folder: str) -> DataFrame:
+def strict_customer_load(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The typed customer table, or an error and the previous table if any row breaks a constraint."""
+    location = location or work_path(spark, "customer_load", unique=True)
+    return ch.strict_customer_load(*_acq(spark, folder), table_at(location, "customer"))
+
+
+def channel_value_report(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Whole channel job: load, report unknown channels, rank channels by mean cost, revenue, rate and lifetime value."""
-    out = work_path(spark, "channel_value_report", unique=True)
-    ch.channel_value_report(*_acq(spark, folder), output_dir=out)
-    return spark.read.parquet(f"{out}/channel_report").orderBy("position")
+    location = location or work_path(spark, "channel_value_report", unique=True)
+    return ch.channel_value_report(*_acq(spark, folder), location).orderBy("position")
+
+
+def channel_monthly_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean cost, revenue and lifetime value per acquisition channel and month."""
+    return ct.channel_monthly_value(*_acq(spark, folder), read_table(spark, folder, "acquisition_dates"))
+
+
+def channel_name_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel that each misspelt channel text means, with its rows and customers."""
+    return ct.channel_name_repair(*_acq(spark, folder))
 
 
 def channel_ltv_box_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,17 +204,47 @@ def post_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return po.post_duplicate_keys(_posts(spark, folder))
 
 
-def post_load(spark: SparkSession, folder: str) -> DataFrame:
+def post_load(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The typed post table from the latest snapshot of each post; bad snapshots are quarantined."""
-    out = work_path(spark, "post_load", unique=True)
-    po.load_posts(_posts(spark, folder), output_dir=out)
-    return spark.read.parquet(f"{out}/post")
+    return po.post_load(_posts(spark, folder), location or work_path(spark, "post_load", unique=True))
+
 
+def strict_post_load(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The typed post table, or an error and the previous table if any row breaks a constraint."""
+    location = location or work_path(spark, "post_load", unique=True)
+    return po.strict_post_load(_posts(spark, folder), table_at(location, "post"))
 
-def post_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+
+def post_latest_snapshot(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Upserts all snapshots into a post snapshot table, newest collection winning."""
-    path = work_path(spark, "post_snapshots", unique=True)
-    return po.upsert_snapshots(spark, _posts(spark, folder), path)
+    location = location or work_path(spark, "post_snapshots", unique=True)
+    return po.upsert_snapshots(spark, _posts(spark, folder), table_at(location, "post_snapshot"))
+
+
+def post_snapshot_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Merges snapshots into a history table with each one's period of validity and growth."""
+    location = location or work_path(spark, "post_history", unique=True)
+    return pt.merge_snapshot_history(spark, _posts(spark, folder), table_at(location, "post_history"))
+
+
+def hashtag_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, accounts and mean engagement per caption hashtag."""
+    return pt.hashtag_engagement(_posts(spark, folder))
+
+
+def publication_periodicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Autocorrelation of daily impressions and likes at lags of 1 to 60 days."""
+    return pt.publication_periodicity(_posts(spark, folder))
+
+
+def peak_day_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publication dates with unusually high impressions and the most seen post of each."""
+    return pt.peak_day_drivers(_posts(spark, folder))
+
+
+def metric_rank_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank correlation of every pair of engagement counts across posts."""
+    return pt.metric_rank_correlation(_posts(spark, folder))
 
 
 def posts_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,11 @@ MIN_ROWS = "min_rows"
 
 
 class ConstraintViolation(Exception):
-    """Raised by a strict load when enforced constraints are broken."""
+    """Raised when a load breaks enforced constraints; ``rules`` names them in order."""
+
+    def __init__(self, message: str, rules: Sequence[str] = ()):
+        super().__init__(message)
+        self.rules = sorted(rules)
 
 
 def flag_unmatched(df: DataFrame, column: str, dim: DataFrame, dim_column: str,
@@ -45,7 +49,7 @@ def violations(df: DataFrame, key: str, not_null: Sequence[str] = (),
     * ``not_null``: the column is null;
     * ``max_length``: the text is longer than the limit in code points (null passes);
     * ``foreign_keys``: a non-null value matches no value of the referenced column;
-    * ``primary_key``: the key occurs in more than one row (n_rows is its row count);
+    * ``primary_key``: the key is null or occurs in more than one row (n_rows is its row count);
     * ``min_rows``: the table has fewer rows (one row with a null key).
 
     ``n_rows`` counts the rows of that key breaking the rule.
@@ -67,7 +71,7 @@ def violations(df: DataFrame, key: str, not_null: Sequence[str] = (),
         aggs.append(F.count_if(F.col(f"_fk{i}")).alias(f"_fkn{i}"))
         checks.append((FOREIGN_KEY, col, F.col(f"_fkn{i}"), enforce_foreign_keys))
     if primary_key:
-        checks.append((PRIMARY_KEY, key, F.when(F.col("_n") > 1, F.col("_n")).otherwise(0), True))
+        checks.append((PRIMARY_KEY, key, F.when((F.col("_n") > 1) | F.col(key).isNull(), F.col("_n")).otherwise(0), True))
     per_key = flagged.groupBy(key).agg(*aggs)
 
     def entry(rule, col, n, enforced):
@@ -80,7 +84,7 @@ def violations(df: DataFrame, key: str, not_null: Sequence[str] = (),
     long = per_key.select(F.col(key), F.inline(F.array(*[entry(*c) for c in checks])))
     result = long.filter(F.col("n_rows") > 0)
     if min_rows:
-        total = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"))
+        total = df.select(F.lit(1).alias("_row")).limit(min_rows).agg(F.count("_row").alias("n_rows"))
         short = total.filter(F.col("n_rows") < min_rows).select(
             F.lit(None).cast(df.schema[key].dataType).alias(key), F.lit(MIN_ROWS).alias("rule"),
             F.lit(None).cast("string").alias("column_name"), "n_rows",
@@ -92,6 +96,13 @@ def violations(df: DataFrame, key: str, not_null: Sequence[str] = (),
 def assert_no_violations(found: DataFrame, what: str = "table") -> None:
     """Fail when ``found`` holds an enforced violation (or any row, without that column)."""
     enforced = found.filter(F.col("enforced")) if "enforced" in found.columns else found
-    sample = enforced.limit(5).collect()
-    if sample:
-        raise ConstraintViolation(f"{what} load rejected: constraint violations, e.g. {sample}")
+    rules = [row.rule for row in enforced.select("rule").distinct().collect()]
+    if rules:
+        raise ConstraintViolation(f"{what} load refused: it breaks {', '.join(sorted(rules))}", rules)
+
+
+def at_least_two_rows(loaded: DataFrame) -> None:
+    """Fail when a load has fewer than two rows."""
+    n_rows = loaded.limit(2).count()
+    if n_rows < 2:
+        raise ConstraintViolation(f"load refused: only {n_rows} rows load", [MIN_ROWS])

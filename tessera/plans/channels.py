@@ -16,8 +16,7 @@ from tessera.operators.dedup import duplicate_keys
 from tessera.operators.distribution import box_stats, count_outliers, value_counts
 from tessera.operators.joins import bounded_broadcast, encode_dimension
 from tessera.operators.ranking import positions
-from tessera.plans.tables_io import table_at, write_table
-from tessera.session import checkpointed
+from tessera.plans.tables_io import replace_table, table_at
 from tessera.sources.csv import integral_long, null_tokens, read_csv_text
 
 ACQUISITION_COLUMNS = ["customer_id", "channel", "cost", "conversion_rate", "revenue"]
@@ -55,9 +54,7 @@ def strict_customer_load(acquisitions: DataFrame, channels: DataFrame, path: str
     """Write the customer table only when no enforced constraint is broken; otherwise
     raise and leave the previous table untouched."""
     C.assert_no_violations(customer_violations(acquisitions, channels), "customer")
-    table = _typed_customers(acquisitions, channels)
-    write_table(table, path)
-    return table
+    return replace_table(_typed_customers(acquisitions, channels), path)
 
 
 def customer_duplicate_keys(acquisitions: DataFrame) -> DataFrame:
@@ -119,12 +116,8 @@ def load_customers(acquisitions: DataFrame, channels: DataFrame,
         # Both outputs derive from the deduplicated rows; keep them while writing.
         distinct.persist()
         try:
-            loaded = checkpointed(loaded)
-            n_loaded = loaded.count()
-            if n_loaded < 2:
-                raise C.ConstraintViolation(f"customer load rejected: only {n_loaded} rows load")
-            write_table(loaded, table_at(output_dir, "customer"))
-            write_table(quarantine, table_at(output_dir, "customer_quarantine"))
+            loaded = replace_table(loaded, table_at(output_dir, "customer"), C.at_least_two_rows)
+            quarantine = replace_table(quarantine, table_at(output_dir, "customer_quarantine"))
         finally:
             distinct.unpersist()
     return loaded, quarantine
@@ -167,9 +160,8 @@ def channel_value_report(acquisitions: DataFrame, channels: DataFrame,
     customers, _ = load_customers(acquisitions, channels, output_dir)
     report = _report(customers, channels)
     if output_dir is not None:
-        write_table(unknown_channel_report(acquisitions, channels),
-                    table_at(output_dir, "unknown_channels"))
-        write_table(report, table_at(output_dir, "channel_report"))
+        replace_table(unknown_channel_report(acquisitions, channels), table_at(output_dir, "unknown_channels"))
+        report = replace_table(report, table_at(output_dir, "channel_report"))
     return report
 
 

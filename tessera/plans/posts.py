@@ -23,9 +23,8 @@ from tessera.operators.distribution import (
 )
 from tessera.operators.profile import null_profile
 from tessera.operators.ranking import assign_tiles, positions, tile_breaks
-from tessera.plans.tables_io import table_at, write_table
+from tessera.plans.tables_io import current_table, replace_table, table_at
 from tessera.session import checkpointed
-from tessera.sources.tables import path_exists
 
 POST_COLUMNS = ["post_id", "account_id", "description", "duration", "publish_time", "permalink",
                 "post_type", "data_comment", "date", "impressions", "reach", "likes", "shares",
@@ -210,9 +209,7 @@ def strict_post_load(posts: DataFrame, path: str) -> DataFrame:
     """Write the post table only when no row breaks a constraint; otherwise raise and
     leave the previous table untouched."""
     C.assert_no_violations(post_violations(posts), "post")
-    table = _typed(posts)
-    write_table(table, path)
-    return table
+    return replace_table(_typed(posts.select(*POST_COLUMNS)), path)
 
 
 def post_duplicate_keys(posts: DataFrame) -> DataFrame:
@@ -240,34 +237,31 @@ def merge_snapshots(table: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 
 def upsert_snapshots(spark, updates: DataFrame, path: str) -> DataFrame:
-    """Merge ``updates`` into the snapshot table stored at ``path`` and rewrite it.
-
-    The merged result is checkpointed before the table is replaced, so the write never
-    reads the files it overwrites.
-    """
-    current = spark.read.parquet(path) if path_exists(spark, path) else None
-    merged = checkpointed(merge_snapshots(current, updates))
-    write_table(merged, path)
-    return spark.read.parquet(path)
+    """Merge ``updates`` into the lasting snapshot table at ``path``."""
+    return replace_table(merge_snapshots(current_table(spark, path), updates), path)
 
 
 def _typed(rows: DataFrame) -> DataFrame:
     return rows.select(*[parse_timestamp("publish_time").alias("publish_time")
-                         if c == "publish_time" else F.col(c) for c in POST_COLUMNS])
+                         if c == "publish_time" else F.col(c) for c in rows.columns])
 
 
-def load_posts(posts: DataFrame, output_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+def load_posts(posts: DataFrame, output_dir: str | None = None,
+               failed: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Load the latest snapshot of each post, quarantining snapshots that break a rule.
 
     Older snapshots are neither loaded nor rejected. With ``output_dir`` the loaded rows
     replace ``post`` and rejected ones go to ``post_quarantine``; the load fails and writes
-    nothing when fewer than two rows would load. Returns (loaded, quarantined).
+    nothing when fewer than two rows would load. ``failed`` names an array column with rules
+    that a row is already known to break. Returns (loaded, quarantined).
     """
-    latest = _typed(post_latest_snapshot(posts))
+    known = [F.col(failed).alias("_known")] if failed else []
+    latest = _typed(latest_by(posts.select(*POST_COLUMNS, *known), "post_id", "collected_at"))
     checks = [F.when(F.col(c).isNull(), F.lit(f"{C.NOT_NULL}:{c}")) for c in REQUIRED]
     checks += [F.when(F.char_length(F.col(c)) > n, F.lit(f"{C.MAX_LENGTH}:{c}"))
                for c, n in MAX_LENGTH.items()]
-    flagged = latest.withColumn("_failed", F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    flagged = latest.withColumn("_failed", F.concat("_known", broken) if failed else broken).drop("_known")
     loaded = flagged.filter(F.size("_failed") == 0).drop("_failed")
     quarantine = flagged.filter(F.size("_failed") > 0) \
         .withColumn("failed_rules", F.array_join("_failed", ",")).drop("_failed")
@@ -275,12 +269,8 @@ def load_posts(posts: DataFrame, output_dir: str | None = None) -> tuple[DataFra
         # Both outputs derive from the latest snapshots; keep them while writing.
         flagged.persist()
         try:
-            loaded = checkpointed(loaded)
-            n_loaded = loaded.count()
-            if n_loaded < 2:
-                raise C.ConstraintViolation(f"post load rejected: only {n_loaded} rows load")
-            write_table(loaded, table_at(output_dir, "post"))
-            write_table(quarantine, table_at(output_dir, "post_quarantine"))
+            loaded = replace_table(loaded, table_at(output_dir, "post"), C.at_least_two_rows)
+            quarantine = replace_table(quarantine, table_at(output_dir, "post_quarantine"))
         finally:
             flagged.unpersist()
     return loaded, quarantine
@@ -369,8 +359,7 @@ def post_report(posts: DataFrame, output_dir: str | None = None) -> DataFrame:
         # Each panel is computed once: written when a folder is given, else checkpointed.
         if output_dir is None:
             return checkpointed(frame)
-        write_table(frame, table_at(output_dir, name))
-        return frame.sparkSession.read.parquet(table_at(output_dir, name))
+        return replace_table(frame, table_at(output_dir, name))
 
     counts = keep(post_count_by_type(loaded_raw), "posts_by_type")
     nulls = keep(null_profile(loaded.select("follows", "plays", "data_comment")), "null_counts")

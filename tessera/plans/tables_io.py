@@ -1,8 +1,13 @@
-"""Writing job tables."""
+"""Writing job tables: plain folders, and lasting tables that are replaced as a whole."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.sources.tables import path_exists
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -14,3 +19,34 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def table_at(folder: str | None, name: str) -> str | None:
     """Path of table ``name`` inside ``folder``, or None without a folder."""
     return None if folder is None else f"{folder.rstrip('/')}/{name}"
+
+
+def _versions(spark: SparkSession, location: str) -> tuple[int, str | None]:
+    """Number and folder of the newest published version; (0, None) before the first."""
+    path = table_at(location, "versions")
+    newest = spark.read.parquet(path).agg(F.max(F.struct("version", "folder"))).first()[0] \
+        if path_exists(spark, path) else None
+    return (newest.version, newest.folder) if newest else (0, None)
+
+
+def current_table(spark: SparkSession, location: str) -> DataFrame | None:
+    """The newest version of the lasting table at ``location``, or None if there is none."""
+    folder = _versions(spark, location)[1]
+    return None if folder is None else spark.read.parquet(table_at(location, folder))
+
+
+def replace_table(df: DataFrame, location: str, check=None) -> DataFrame:
+    """Write ``df`` once, as a new version of the lasting table at ``location``; return it.
+
+    Readers see the version before until this one is complete and ``check``, a function of
+    the written rows, has not raised an error. So ``df`` may derive from the table itself,
+    and a failed load leaves the table as it was. Earlier versions stay in their folders.
+    """
+    spark, folder = df.sparkSession, f"data-{uuid.uuid4().hex}"
+    df.write.parquet(table_at(location, folder))
+    written = spark.read.parquet(table_at(location, folder))
+    if check:
+        check(written)
+    entry = spark.createDataFrame([(_versions(spark, location)[0] + 1, folder)], "version long, folder string")
+    entry.coalesce(1).write.mode("append").parquet(table_at(location, "versions"))
+    return written

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["acquisitions", "acq_channels", "posts", "cell_samples", "score_requests"]
+TABLES = ["acquisitions", "acq_channels", "acquisition_dates", "posts", "cell_samples", "score_requests"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

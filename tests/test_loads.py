@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.constraints import ConstraintViolation
+from tessera import jobs
+from tessera.operators.constraints import ConstraintViolation, violations
 from tessera.plans import channels as ch
 from tessera.plans import posts as P
+from tessera.plans.tables_io import current_table
 from tessera.sources.tables import read_table
 
 
@@ -13,10 +15,10 @@ def test_strict_customer_load_keeps_previous_table(spark, root, scratch):
     clean = acq.dropna().dropDuplicates(["customer_id"])
     path = f"{scratch}/customer"
     ch.strict_customer_load(clean, dim, path)
-    before = sorted(spark.read.parquet(path).collect())
+    before = sorted(current_table(spark, path).collect())
     with pytest.raises(ConstraintViolation):
         ch.strict_customer_load(acq, dim, path)
-    assert sorted(spark.read.parquet(path).collect()) == before
+    assert sorted(current_table(spark, path).collect()) == before
 
 
 def test_one_row_tables_are_rejected(spark, root, scratch):
@@ -67,8 +69,8 @@ def test_snapshot_upserts_are_order_free_and_idempotent(spark, root, scratch):
     P.upsert_snapshots(spark, old, b)
     P.upsert_snapshots(spark, new, b)
     P.upsert_snapshots(spark, new, b)
-    assert sorted(spark.read.parquet(a).collect()) == want
-    assert sorted(spark.read.parquet(b).collect()) == want
+    assert sorted(current_table(spark, a).collect()) == want
+    assert sorted(current_table(spark, b).collect()) == want
 
 
 def test_join_dimension_drops_unmatched_facts(spark):
@@ -77,3 +79,37 @@ def test_join_dimension_drops_unmatched_facts(spark):
     dim = spark.createDataFrame([(1, "referral"), (2, "email marketing")], "cid long, name string")
     got = sorted((r["id"], r["name"]) for r in join_dimension(facts, "channel_id", dim, "cid").collect())
     assert got == [(1, "referral"), (2, "email marketing")]
+
+
+def test_jobs_replace_or_extend_the_tables_at_a_location(spark, root, scratch):
+    small, odd = f"{root}/sf0.001", f"{root}/odd"
+    for folder in (small, odd):
+        loaded = jobs.post_load(spark, folder, f"{scratch}/kept")
+        assert loaded.count() == current_table(spark, f"{scratch}/kept/post").count()
+    assert sorted(loaded.collect()) == sorted(jobs.post_load(spark, odd).collect())
+    jobs.post_latest_snapshot(spark, small, f"{scratch}/kept")
+    merged = jobs.post_latest_snapshot(spark, odd, f"{scratch}/kept")
+    both = read_table(spark, small, "posts").unionByName(read_table(spark, odd, "posts"))
+    assert merged.count() == both.select("post_id").distinct().count()
+
+
+def test_failed_loads_keep_the_previous_table(spark, root, scratch):
+    posts = read_table(spark, f"{root}/odd", "posts")
+    valid = posts.join(P.load_posts(posts)[0].select("post_id", "collected_at"), ["post_id", "collected_at"],
+                       "left_semi").dropDuplicates(["post_id"])
+    path = f"{scratch}/post"
+    n_rows = P.strict_post_load(valid, path).count()
+    with pytest.raises(ConstraintViolation) as refused:
+        P.strict_post_load(posts, path)
+    assert refused.value.rules == ["max_length", "not_null", "primary_key"]
+    assert current_table(spark, path).count() == n_rows > 0
+    P.load_posts(posts, f"{scratch}/out")
+    before = current_table(spark, f"{scratch}/out/post").count()
+    with pytest.raises(ConstraintViolation):
+        P.load_posts(posts.limit(1), f"{scratch}/out")
+    assert current_table(spark, f"{scratch}/out/post").count() == before
+
+
+def test_a_null_key_breaks_the_primary_key(spark):
+    rows = spark.createDataFrame([(None, 1), (1, 1), (2, 1)], "id long, x long")
+    assert [tuple(r) for r in violations(rows, "id").collect()] == [(None, "primary_key", "id", 1, True)]

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tessera.plans import posts as P
+from tessera.plans.tables_io import current_table
 from tessera.sources.tables import read_table
 
 
@@ -12,7 +13,7 @@ def panel(report, name):
 def test_report_panels_equal_the_separate_jobs(spark, root, scratch):
     posts = read_table(spark, f"{root}/odd", "posts")
     report = P.post_report(posts, output_dir=f"{scratch}/report").checkpoint()
-    loaded = spark.read.parquet(f"{scratch}/report/post")
+    loaded = current_table(spark, f"{scratch}/report/post")
     raw = loaded.withColumn("publish_time", F.col("publish_time").cast("string"))
     assert loaded.count() == P.post_load(posts).count()
 

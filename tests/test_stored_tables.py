@@ -16,23 +16,27 @@ SCHEMA = StructType([StructField("a", LongType())])
 
 def damage(folder):
     """Overwrites the end of every Parquet file with made-up bytes."""
-    for name in os.listdir(folder):
-        if name.endswith(".crc"):
-            os.remove(f"{folder}/{name}")
-        elif name.endswith(".parquet"):
-            with open(f"{folder}/{name}", "r+b") as file:
+    for path in stored_files(folder):
+        if path.endswith(".crc"):
+            os.remove(path)
+        elif path.endswith(".parquet"):
+            with open(path, "r+b") as file:
                 file.seek(-8, os.SEEK_END)
                 file.write(b"damaged!")
 
 
+def stored_files(folder):
+    return sorted(os.path.join(place, name) for place, _, names in os.walk(folder) for name in names)
+
+
 def test_upsert_over_a_damaged_table_fails_and_leaves_it(spark, root, scratch):
     posts, path = read_table(spark, f"{root}/sf0.001", "posts"), f"{scratch}/posts"
     upsert_snapshots(spark, posts.limit(50), path)
     damage(path)
-    before = sorted(os.listdir(path))
+    before = stored_files(path)
     with pytest.raises(Exception):
         upsert_snapshots(spark, posts, path)
-    assert sorted(os.listdir(path)) == before
+    assert stored_files(path) == before
 
 
 def test_output_of_a_stream(spark, scratch):
