@@ -46,10 +46,15 @@ def normalized(rows) -> list[tuple]:
     return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
 
 
+def same(a, b) -> bool:
+    """Equal, or doubles that differ only in the last of nine digits, as rounding may leave them."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-8))
+
+
 def assert_same_rows(spark_df, names: list[str], rows: list[tuple]) -> None:
     assert spark_df.columns == names, (spark_df.columns, names)
     got = normalized(tuple(r) for r in spark_df.collect())
     want = normalized(rows)
     assert len(got) == len(want), (len(got), len(want))
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not all(map(same, g, w))]
     assert not diff, diff[:5]
