@@ -22,6 +22,7 @@ from tessera.operators.profile import null_profile
 from tessera.plans import channel_trends as ct
 from tessera.plans import channels as ch
 from tessera.plans import classifier as clf
+from tessera.plans import model_checks as mc
 from tessera.plans import post_trends as pt
 from tessera.plans import posts as po
 from tessera.plans import requests as rq
@@ -411,6 +412,32 @@ def best_round_select(spark: SparkSession, folder: str) -> DataFrame:
     return clf.best_round(curve)
 
 
+def best_round_train_and_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, keep the trees up to the best validation round, save, reload and score the test rows."""
+    _, model, split = train_classifier(spark, folder)
+    best = clf.best_round(clf.training_curve(model, split)).first()["round"]
+    target = work_path(spark, "best_round", unique=True)
+    clf.save_model(clf.first_rounds(model, best), clf.scaler_fit(split.filter(F.col("split") == "train")), target)
+    scored = clf.score(clf.load_model(target), clf.holdout_rows(split))
+    return scored.select("sample_id", F.lit(best).alias("best_round"), "probability",
+                         F.col("label").alias("prediction"))
+
+
+def threshold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Right and wrong calls of the saved classifier at each decision threshold."""
+    return mc.threshold_report(saved_classifier(spark, folder), _split(spark, folder))
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """What the saved classifier's predictions lose without each feature."""
+    return mc.feature_importance(saved_classifier(spark, folder), _split(spark, folder).checkpoint(eager=True))
+
+
+def request_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the records sent for scoring lie from the training rows, per month and feature."""
+    return mc.request_feature_drift(_requests(spark, folder), _split(spark, folder))
+
+
 def holdout_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of label 1 and the 0/1 label of each test row under the saved model."""
     model = saved_classifier(spark, folder)

@@ -292,6 +292,19 @@ def best_round(curve: DataFrame) -> DataFrame:
                        F.col("_b.error").alias("error"))
 
 
+def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
+    """The same classifier with only the trees of its first rounds, without training again."""
+    trees = trees_of(model)
+    context = SparkSession.getActiveSession().sparkContext
+    package = context._jvm.org.apache.spark.ml
+    kept = context._gateway.new_array(package.regression.DecisionTreeRegressionModel, rounds)
+    weights = context._gateway.new_array(context._jvm.double, rounds)
+    for i in range(rounds):
+        kept[i], weights[i] = trees.trees[i]._java_obj, float(trees.treeWeights[i])
+    shorter = GBTClassificationModel(package.classification.GBTClassificationModel(trees.uid, kept, weights))
+    return PipelineModel(stages=[*model.stages[:-1], shorter])
+
+
 def refit_to_best_round(split: DataFrame, curve: DataFrame, **settings) -> tuple[PipelineModel, DataFrame, int]:
     """Retrain with as many rounds as the best validation round of ``curve``.
 
