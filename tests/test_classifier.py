@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import classifier as clf
+from tessera.plans import model_checks
 
 
 def rule_samples(spark, n=600):
@@ -103,3 +104,21 @@ def test_refit_to_best_round_reproduces_the_prefix(spark):
     for key, r in short.items():
         assert abs(r["logloss"] - full[key]["logloss"]) < 1e-12
         assert r["error"] == full[key]["error"]
+
+
+def test_shortened_model_and_reports_agree_with_the_curve(spark, scratch):
+    split = clf.train_valid_split(rule_samples(spark, 400)).checkpoint()
+    model, stats = clf.fit_classifier(split, rounds=4)
+    curve = {(r["dataset"], r["round"]): r for r in clf.training_curve(model, split).collect()}
+    clf.save_model(clf.first_rounds(model, 2), stats, f"{scratch}/short")
+    rows = clf.score(clf.load_model(f"{scratch}/short"), split.filter("split = 'valid'"), keep=["target"])
+    found = clf.binary_metrics(rows, "target", "probability").first()
+    assert math.isclose(found.logloss, curve["valid", 2].logloss) and found.error == curve["valid", 2].error
+
+    report = {r.threshold_pct: r for r in model_checks.threshold_report(model, split).collect()}
+    n_valid = split.filter("split = 'valid'").count()
+    assert all(sum(r[1:5]) == n_valid for r in report.values()) and len(report) == 19
+    assert math.isclose((report[50].false_positives + report[50].false_negatives) / n_valid, curve["valid", 4].error)
+    importance = model_checks.feature_importance(model, split).collect()
+    assert {r.feature for r in importance} == set(clf.FEATURES)
+    assert all(math.isclose(r.base_logloss, curve["valid", 4].logloss) for r in importance)
