@@ -143,9 +143,11 @@ def count_outside_fences(long: DataFrame, fences: DataFrame) -> DataFrame:
 
 
 def outlier_counts(posts: DataFrame) -> DataFrame:
-    """Outliers per metric and their share of all rows; every metric appears."""
+    """Outliers per metric and their share of all rows; every metric appears, also without posts."""
     long = metrics_long(posts)
-    return count_outside_fences(long, whole_table_stats(long))
+    metrics = posts.sparkSession.createDataFrame([(m,) for m in METRICS], "metric string")
+    found = metrics.join(count_outside_fences(long, whole_table_stats(long)), "metric", "left")
+    return found.fillna(0, ["n_rows", "n_outliers"])
 
 
 def metric_tiles(posts: DataFrame) -> DataFrame:

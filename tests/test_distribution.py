@@ -44,3 +44,9 @@ def test_approx_box_stats_within_rank_error(spark, root):
             end = j * (n // 4) + min(j, n % 4)
             spots = [i + 1 for i, v in enumerate(values) if v == a[q]]
             assert min(abs(s - end) for s in spots) <= tol, (key, q)
+
+
+def test_outlier_counts_of_an_empty_table(spark, root):
+    posts = spark.read.parquet(f"{root}/odd/posts.parquet").limit(0)
+    assert {tuple(r)[1:] for r in P.outlier_counts(posts).collect()} == {(0, 0, None)}
+    assert P.outlier_counts(posts).count() == 5
