@@ -1,10 +1,10 @@
-"""Finds passages that occur in several places of a corpus, by a sparse suffix array.
+"""Finds passages that occur in several places of a corpus, by hashes of their windows.
 
-Only suffixes at minimisers are kept: places whose next `GRAM` words hash lowest among
-`SPREAD` neighbouring places. Equal passages have equal minimisers, so each passage of 50
-words holds one that at least `AHEAD` words of the passage follow. Suffixes whose next
-`AHEAD` words occur once are dropped; the others are sorted over the whole corpus, and each
-is compared with its neighbours in this order, to the right and then to the left.
+Places whose next `GRAM` words hash lowest among `SPREAD` neighbouring places are minimisers.
+Equal passages have equal minimisers: each window of 50 words has one that at least `AHEAD`
+of its words follow. Windows whose minimiser is followed by `AHEAD` words that occur once are
+dropped; the others are sorted over the whole corpus by their hash, so that equal windows are
+neighbours, however many others share a part of them.
 """
 
 from __future__ import annotations
@@ -20,10 +20,6 @@ from tessera.llm.words import combine, split_words, text_slices
 from tessera.session import checkpointed
 
 GRAM, SPREAD, AHEAD = 8, 32, 19
-#: Words compared on each side of a suffix's begin. Minimisers lie closer together, so the
-#: matches of a longer passage overlap.
-REACH = 50
-
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       words: int = 50) -> DataFrame:
@@ -40,17 +36,17 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     repeated = suffixes.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     places = checkpointed(suffixes.join(repeated, "key", "left_semi")
                           .groupBy("id").agg(F.collect_set("place").alias("places")))
-    sides = texts.join(places, "id").mapInArrow(_sides, "id long, place int, ahead binary, behind binary")
-    order = ["ahead", "id", "place"]
-    found = "id long, start int, end int, other long, place int, ahead binary, behind binary"
-    compared = checkpointed(sides.repartitionByRange(*order).sortWithinPartitions(*order)
-                            .mapInArrow(_neighbours(words, True), found))
-    # The first and last suffix of each partition meet those of the next one here.
-    edges = (compared.filter("ahead is not null").select("id", "place", "ahead", "behind")
-             .coalesce(1).sortWithinPartitions(*order).mapInArrow(_neighbours(words, False), found))
-    matches = compared.filter("other is not null").unionByName(edges).groupBy("id").agg(
+    windows = texts.join(places, "id").mapInArrow(_windows(words), "key long, hash long, id long, start int")
+    order = ["key", "hash", "id", "start"]
+    found = "id long, start int, end int, before long, after long, key long, hash long"
+    compared = checkpointed(windows.repartitionByRange(*order).sortWithinPartitions(*order)
+                            .mapInArrow(_equal_neighbours(words, True), found))
+    # The first and last window of each partition meet those of the next one here.
+    edges = (compared.filter("end is null").select(*order)
+             .coalesce(1).sortWithinPartitions(*order).mapInArrow(_equal_neighbours(words, False), found))
+    matches = compared.filter("end is not null").unionByName(edges).groupBy("id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.collect_set("other").alias("other_ids"))
+        F.array_union(F.collect_set("before"), F.collect_set("after")).alias("other_ids"))
     none = F.array().cast("array<struct<start:int,end:int>>")
     last = lambda done: F.element_at(done, -1)
     merged = F.aggregate("spans", none, lambda done, span: F.when(
@@ -59,79 +55,98 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
             last(done)["start"].alias("start"), F.greatest(last(done)["end"], span["end"]).alias("end")))))
         .otherwise(F.concat(done, F.array(span))))
     total = F.aggregate("passages", F.lit(0).cast("long"), lambda sum_, s: sum_ + s["end"] - s["start"])
-    return (matches.withColumn("passages", merged).filter("size(other_ids) > 0")
+    return (matches.withColumn("passages", merged)
             .select(F.col("id").alias(id_column), total.alias("n_repeated_words"), "passages",
                     F.array_sort("other_ids").alias("other_ids")))
 
 
+def _lowest(grams: np.ndarray, begin: int, end: int) -> np.ndarray:
+    """The minimiser of each window of 50 words in a text whose words are begin to end."""
+    if end - begin < SPREAD + AHEAD - 1:
+        return np.zeros(0, np.int64)
+    view = np.lib.stride_tricks.sliding_window_view(grams[begin : end - AHEAD + 1], SPREAD)
+    return view.argmin(axis=1) + np.arange(len(view))
+
+
 def _minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         found = split_words(batch["text"])
         grams, keys = combine(found.hashes, GRAM), combine(found.hashes, AHEAD)
-        places, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for k, (a, b) in enumerate(zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist())):
-            if b - a >= SPREAD + AHEAD - 1:
-                view = np.lib.stride_tricks.sliding_window_view(grams[a : b - AHEAD + 1], SPREAD)
-                lowest = np.unique(view.argmin(axis=1) + np.arange(len(view)))
-                places.append(lowest)
-                owners.append(np.full(len(lowest), k))
-        place, owner = np.concatenate(places), np.concatenate(owners)
+        places = [np.unique(_lowest(grams, a, b)) for a, b in zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist())]
+        owner = np.repeat(np.arange(len(places)), [len(p) for p in places])
+        place = np.concatenate(places)
         yield pa.RecordBatch.from_arrays([
             pa.array(keys[found.bounds[owner] + place].view(np.int64)), batch["id"].take(pa.array(owner)),
             pa.array(place.astype(np.int32))], names=["key", "id", "place"])
 
 
-def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the words after and, backwards, before each place."""
-    for batch in text_slices(batches, "text"):
-        found = split_words(batch["text"])
-        short = (found.hashes >> np.uint64(32)).astype(">u4")
-        rows = []
-        for k, (id_, places) in enumerate(zip(batch["id"].to_pylist(), batch["places"].to_pylist())):
-            own = short[found.bounds[k] : found.bounds[k + 1]]
-            rows += [(id_, p, own[p : p + REACH].tobytes(), own[max(0, p - REACH) : p][::-1].tobytes())
-                     for p in places if p < len(own)]
-        columns = list(zip(*rows)) or [()] * 4
-        kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         names=["id", "place", "ahead", "behind"])
-
-
-def _common(values: list[bytes]) -> np.ndarray:
-    """How many words each value has in common with the next, from the first on."""
-    words = np.zeros((len(values), REACH + 1), ">u4")
-    sizes = np.array([len(v) // 4 for v in values])
-    words[np.arange(REACH + 1) < sizes[:, None]] = np.frombuffer(b"".join(values), ">u4")
-    differ = words[1:] != words[:-1]
-    differ[:, REACH] = True
-    return np.minimum(differ.argmax(axis=1), np.minimum(sizes[1:], sizes[:-1]))
-
-
-def _neighbours(least: int, edges: bool):
-    """Matches of `least` words or more between neighbouring suffixes; with edges, also the
-    first and last suffix."""
+def _windows(words: int):
+    """Hashes of the runs of `words` words whose minimiser is among the places of their text."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            found = split_words(batch["text"])
+            grams, keys, whole = (combine(found.hashes, size) for size in (GRAM, AHEAD, words))
+            starts, lowest = [], []
+            for k, (a, b) in enumerate(zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist())):
+                low = _lowest(grams, a, b)[: max(0, b - a - words + 1)]
+                wanted = np.zeros(b - a + 1, bool)
+                places = batch["places"][k].values.to_numpy()
+                wanted[places[places < b - a]] = True
+                starts.append(np.flatnonzero(wanted[low]))
+                lowest.append(low[starts[-1]])
+            owner = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
+            start, low, begin = np.concatenate(starts), np.concatenate(lowest), found.bounds[owner]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(keys[begin + low].view(np.int64)), pa.array(whole[begin + start].view(np.int64)),
+                batch["id"].take(pa.array(owner)), pa.array(start.astype(np.int32))],
+                names=["key", "hash", "id", "start"])
+    return hashed
+
+
+def _equal_neighbours(words: int, edges: bool):
+    """Runs of sorted windows that equal a neighbour, with the ids before and after them; with
+    edges, also the first and last window, which have no end."""
+    names = ["id", "start", "end", "before", "after", "key", "hash"]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+
+    def pack(**columns) -> pa.RecordBatch:
+        size = len(columns["id"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[n], k) if n in columns else pa.nulls(size, k) for n, k in zip(names, kinds)], names=names)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, names = None, ["id", "place", "ahead", "behind"]
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-        pack = lambda rows: pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 7, kinds)],
-            names=["id", "start", "end", "other", "place", "ahead", "behind"])
-        mark = lambda row: (row["id"], None, None, None, row["place"], row["ahead"], row["behind"])
+        last, several = None, False
         for batch in batches:
-            rows = batch.select(names).to_pylist()
-            if not rows:
+            if not batch.num_rows:
                 continue
-            if before is None and edges:
-                yield pack([mark(rows[0])])
-            rows = [before, *rows] if before else rows
-            right, left = _common([r["ahead"] for r in rows]), _common([r["behind"] for r in rows])
-            found = []
-            for k in np.flatnonzero(right + left >= least).tolist():
-                for one, other in ((rows[k], rows[k + 1]), (rows[k + 1], rows[k])):
-                    found.append((one["id"], one["place"] - int(left[k]), one["place"] + int(right[k]),
-                                  other["id"], None, None, None))
-            yield pack(found)
-            before = rows[-1]
-        if before and edges:
-            yield pack([mark(before)])
+            rows = {n: batch[n].to_numpy() for n in ("key", "hash", "id", "start")}
+            if last is None and edges:
+                yield pack(**{n: v[:1] for n, v in rows.items()})
+            several = several or last is not None or batch.num_rows > 1
+            if last:
+                rows = {n: np.concatenate([last[n], v]) for n, v in rows.items()}
+            last = {n: v[-1:] for n, v in rows.items()}
+            yield pack(**_runs(rows, words))
+        if several and edges:
+            yield pack(**last)
     return compare
+
+
+def _runs(rows: dict[str, np.ndarray], words: int) -> dict[str, np.ndarray]:
+    """Joins windows that follow one another in a text and equal windows of the same texts."""
+    ids, start = rows["id"], rows["start"]
+    same = (rows["key"][1:] == rows["key"][:-1]) & (rows["hash"][1:] == rows["hash"][:-1])
+    left, right = np.append(False, same), np.append(same, False)
+    before = np.where(left, np.roll(ids, 1), np.roll(ids, -1))
+    after = np.where(right, np.roll(ids, -1), np.roll(ids, 1))
+    found = np.flatnonzero(left | right)
+    found = found[np.lexsort((start[found], after[found], before[found], ids[found]))]
+    ids, start, before, after = ids[found], start[found], before[found], after[found]
+    new = np.ones(len(found), bool)
+    new[1:] = (np.diff(start) > 1) | (np.diff(start) < 0)
+    for column in (ids, before, after):
+        new[1:] |= column[1:] != column[:-1]
+    first = np.flatnonzero(new)
+    final = np.append(first[1:], len(found))[: len(first)] - 1
+    return {"id": ids[first], "start": start[first], "end": start[final] + words,
+            "before": before[first], "after": after[first]}

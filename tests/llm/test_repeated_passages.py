@@ -22,3 +22,21 @@ def test_finds_passages_and_their_extent(spark):
     assert found.keys() == expected.keys()
     assert all(found[k] == expected[k] for k in expected if k != 50)
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_a_common_notice_hides_no_longer_passage(spark):
+    """Made-up texts: all share a notice of 35 words, some pairs also the words before it."""
+    rnd = random.Random(5)
+    fresh = lambda n: [f"w{rnd.randrange(10**9)}" for _ in range(n)]
+    notice, rows, expected = fresh(35), [], {}
+    for k in range(600):
+        if k % 10 < 2:
+            shared = fresh(16) if k % 10 == 0 else shared
+            before = fresh(rnd.randrange(20, 60))
+            expected[k] = ([(len(before), len(before) + 51)], [k + 1 - 2 * (k % 10)])
+        else:
+            before, shared = fresh(60), []
+        rows.append((k, " ".join(before + shared + notice + fresh(30))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {r.doc_id: ([tuple(p) for p in r.passages], r.other_ids) for r in repeated_passages(docs).collect()}
+    assert found == expected
