@@ -5,8 +5,8 @@ numbers) are found by pattern; these are the protected entities. A term that sta
 only near one entity still reveals it once the entity itself is gone. How much it reveals is
 the pointwise mutual information of term and entity, estimated from their co-occurrence in
 the corpus, as a share of the entity's information content: 1 if the term occurs nowhere
-else, 0 if it is as frequent elsewhere. Terms above a threshold are generalised, those above
-a higher one removed.
+else, 0 if it is as frequent elsewhere.
+Terms above a threshold are generalised, those above a higher one removed, wherever they stand.
 
 All work is done by Spark's own functions.
 """
@@ -16,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import bounded_broadcast
 from tessera.session import checkpointed
 
 KINDS = ["email", "ip", "card", "phone", "term", "reveal"]
 
-#: Characters on each side of an entity in which terms count as near it.
+#: Characters on each side of an entity in which terms count as near it when they are judged.
 REACH = 80
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -42,18 +43,20 @@ def _spans(text: Column, pattern: str, kind: int, valid=None) -> Column:
                         F.split(text, pattern, -1).alias("gap"))
     state = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
 
+    # Only valid matches are added, as each addition copies the spans before it.
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["match"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
                         pair["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
+        found = F.concat(done["found"], F.array(span))
+        if valid:
+            found = F.when(valid(pair["match"]), found).otherwise(done["found"])
+        return F.struct(end.alias("at"), found.alias("found"))
 
     # The last gap has no match.
     pairs = F.slice(step, F.lit(1), F.size(step) - 1)
     found = F.aggregate(pairs, state, add, lambda done: done["found"])
-    if valid:
-        found = F.filter(found, lambda span: valid(span["value"]))
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
 
 
@@ -79,47 +82,68 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", generalise: f
     needs `texts` different texts that have it near the same entity, so that a single text
     and its copies lose no words. Null texts are empty and have no spans."""
     text = F.coalesce(F.col(text_column), F.lit(""))
-    revealing = _revealing_terms(docs.select(text.alias("text")), generalise, remove, texts)
+    texts_only = docs.select(text.alias("text"))
+    revealing = _revealing_terms(texts_only, generalise, remove, texts)
+    holding = (_terms(texts_only.select(F.md5("text").alias("digest"), "text"), "digest")
+               .join(bounded_broadcast(revealing), "term")
+               .groupBy("digest").agg(F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias("terms")))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.md5(text).alias("digest"),
-                       entity_spans(text).alias("entities"))
-    return (rows.join(revealing, "digest", "left")
+                       text.alias("text"), entity_spans(text).alias("entities"))
+    return (rows.join(holding, "digest", "left")
             .select("doc", F.when(F.col("terms").isNull(), F.col("entities"))
-                    .otherwise(F.array_sort(F.concat("entities", "terms"))).alias("spans")))
+                    .otherwise(F.array_sort(F.concat("entities", _term_spans()))).alias("spans")))
+
+
+def _terms(docs: DataFrame, *columns: str) -> DataFrame:
+    """Every term of the texts, in lower case, with the given columns."""
+    found = docs.select(*columns, F.explode(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0))).alias("term"))
+    return found.select(*columns, F.lower("term").alias("term"))
+
+
+def _term_spans() -> Column:
+    """Spans of the `terms` in `text` that lie outside its `entities`."""
+    found = _spans(F.col("text"), _TERM, 4, lambda v: F.map_contains_key("terms", F.lower(v)))
+    apart = F.filter(found, lambda term: ~F.exists(
+        "entities", lambda entity: (entity["start"] < term["end"]) & (term["start"] < entity["end"])))
+    return F.transform(apart, lambda term: F.struct(
+        term["start"].alias("start"), F.element_at("terms", F.lower(term["value"])).alias("kind"),
+        term["end"].alias("end"), term["value"].alias("value")))
 
 
 def _revealing_terms(docs: DataFrame, generalise: float, remove: float, texts: int) -> DataFrame:
-    """(digest, terms): the spans of revealing terms in each text that has any."""
-    entity = docs.select("text", F.explode(entity_spans(F.col("text"))).alias("entity"))
+    """(term, kind) of the terms that reveal an entity."""
+    entity = (docs.filter(F.size(entity_spans(F.col("text"))) > 0).groupBy("text").agg(F.count("*").alias("copies"))
+              .select("text", "copies", F.explode(entity_spans(F.col("text"))).alias("entity")))
     start, end = F.col("entity.start"), F.col("entity.end")
     sides = F.array(
         F.struct(F.greatest(start - REACH, F.lit(0)).alias("at"), F.least(start, F.lit(REACH)).alias("size")),
         F.struct(end.alias("at"), F.lit(REACH).alias("size")))
     # One more character on each side shows whether a term is cut.
-    near = (entity.select(F.md5("text").alias("digest"), F.lower("entity.value").alias("entity"),
-                          "text", F.explode(sides).alias("side"))
-            .select("digest", "entity", F.greatest(F.col("side.at") - 1, F.lit(0)).alias("from"),
-                    F.substring("text", F.greatest(F.col("side.at"), F.lit(1)), F.col("side.size") + 2).alias("part"))
-            .select("digest", "entity", "from", F.length("part").alias("size"),
-                    F.explode(_spans(F.col("part"), _TERM, 4)).alias("term"))
+    parts = checkpointed(
+        entity.select(F.md5("text").alias("digest"), "copies", F.col("entity.kind").alias("kind"),
+                      F.lower("entity.value").alias("entity"), "text", F.explode(sides).alias("side"))
+        .select("digest", "copies", "kind", "entity", F.greatest(F.col("side.at") - 1, F.lit(0)).alias("from"),
+                F.substring("text", F.greatest(F.col("side.at"), F.lit(1)), F.col("side.size") + 2).alias("part")))
+    near = (parts.select("digest", "copies", "kind", "entity", "from", F.length("part").alias("size"),
+                         F.explode(_spans(F.col("part"), _TERM, 4)).alias("term"))
             .filter("(term.start > 0 or `from` = 0) and term.end < size")
-            .select("digest", "entity", F.lower("term.value").alias("term"),
-                    (F.col("from") + F.col("term.start")).alias("start"),
-                    (F.col("from") + F.col("term.end")).alias("end"), F.col("term.value").alias("value")))
-    near = checkpointed(near.groupBy(*near.columns).agg(F.count("*").alias("copies")))
-    together = near.groupBy("entity", "term").agg(
-        F.sum("copies").alias("near"), F.countDistinct("digest").alias("texts")).filter(F.col("texts") >= texts)
-    everywhere = (docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0))).alias("term"))
+            .select("digest", "copies", "kind", "entity", F.lower("term.value").alias("term"),
+                    (F.col("from") + F.col("term.start")).alias("start")))
+    total = float(max(docs.agg(F.sum(F.length("text"))).first()[0] or 1, 4 * REACH))
+
+    def together(key: str) -> DataFrame:
+        return (near.select("digest", "copies", key, "term", "start").distinct().groupBy(key, "term")
+                .agg(F.sum("copies").alias("near"), F.countDistinct("digest").alias("texts"))
+                .filter(F.col("texts") >= texts))
+
+    one = together("entity").withColumn("rarity", F.log(total / (2 * REACH * F.col("texts"))))
+    judged = checkpointed(one.select("term", "near", "rarity").filter("rarity > 0"))
+    everywhere = (_terms(docs).join(bounded_broadcast(judged.select("term").distinct()), "term")
                   .groupBy("term").agg(F.count("*").alias("all")))
-    total = docs.agg(F.sum(F.length("text"))).first()[0] or 1
-    rarity = F.log(F.lit(float(max(total, 4 * REACH))) / (2 * REACH * F.col("texts")))
-    share = 1 - F.log(F.greatest(F.col("all") / F.col("near"), F.lit(1.0))) / rarity
-    revealing = (together.join(everywhere, "term").withColumn("share", share)
-                 .filter(F.col("share") >= generalise).select("entity", "term", "share"))
-    kind = F.when(F.col("share") >= remove, 5).otherwise(4)
-    return checkpointed(
-        near.join(revealing, ["entity", "term"])
-        .groupBy("digest", "start", "end", "value").agg(F.max(kind).alias("kind"))
-        .groupBy("digest").agg(F.collect_list(F.struct("start", "kind", "end", "value")).alias("terms")))
+    share = 1 - F.log(F.greatest(F.col("all") / F.col("near"), F.lit(1.0))) / F.col("rarity")
+    return checkpointed(judged.join(everywhere, "term").groupBy("term").agg(F.max(share).alias("share"))
+                        .filter(F.col("share") >= generalise)
+                        .select("term", F.when(F.col("share") >= remove, 5).otherwise(4).alias("kind")))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -61,5 +61,21 @@ def test_terms_that_reveal_an_entity(spark):
             assert row.clean == "Onlyhere met [email] today"
 
 
+def test_revealing_terms_go_wherever_they_stand(spark):
+    """Made-up notes: a name also stands far from its address and in a text without it."""
+    rnd = random.Random(8)
+    filler = [f"filler{chr(97 + k)}" for k in range(26)]
+    some = lambda n: rnd.choices(filler, k=n)
+    texts = [" ".join(some(40)) for _ in range(2000)]
+    texts += [" ".join([*some(20), "Zorblatt zb@example.org", *some(20)]) for _ in range(8)]
+    texts += [" ".join(["ZORBLATT", *some(30), "Zorblatt zb@example.org"]), " ".join([*some(30), "é Zorblatt", *some(9)])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_personal_data(docs)
+    for row in found.select("doc", "spans", redact(F.col("doc.text"), F.col("spans")).alias("clean")).collect():
+        places = [(m.start(), m.end()) for m in re.finditer("(?i)zorblatt", row.doc.text)]
+        assert [(s.start, s.end) for s in row.spans if s.kind >= 4] == places
+        assert "zorblatt" not in row.clean.lower()
+
+
 def test_no_rows(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
