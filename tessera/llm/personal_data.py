@@ -5,7 +5,8 @@ numbers) are found by pattern; these are the protected entities. A term that sta
 only near one entity still reveals it once the entity itself is gone. How much it reveals is
 the pointwise mutual information of term and entity, estimated from their co-occurrence in
 the corpus, as a share of the entity's information content: 1 if the term occurs nowhere
-else, 0 if it is as frequent elsewhere.
+else, 0 if it is as frequent elsewhere. Few texts hold most entities, too few to judge the
+terms beside each; so terms are also judged by how often they stand near any entity of a kind.
 Terms above a threshold are generalised, those above a higher one removed, wherever they stand.
 
 All work is done by Spark's own functions.
@@ -13,6 +14,8 @@ All work is done by Spark's own functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,8 +82,9 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", generalise: f
 
     spans are (start, kind, end, value) by start; kind indexes KINDS, where 'term' is to be
     generalised and 'reveal' removed. Positions count code points, end is exclusive. A term
-    needs `texts` different texts that have it near the same entity, so that a single text
-    and its copies lose no words. Null texts are empty and have no spans."""
+    needs `texts` different texts that have it near the same entity, or near entities of the
+    same kind, so that a single text and its copies lose no words. Labels that stand almost
+    only beside entities count as revealing too. Null texts are empty and have no spans."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts_only = docs.select(text.alias("text"))
     revealing = _revealing_terms(texts_only, generalise, remove, texts)
@@ -137,7 +141,12 @@ def _revealing_terms(docs: DataFrame, generalise: float, remove: float, texts: i
                 .filter(F.col("texts") >= texts))
 
     one = together("entity").withColumn("rarity", F.log(total / (2 * REACH * F.col("texts"))))
-    judged = checkpointed(one.select("term", "near", "rarity").filter("rarity > 0"))
+    rarity = parts.groupBy("kind").agg(F.log(total / F.sum(F.col("copies") * F.length("part"))).alias("rarity"))
+    # Where entities are dense, many terms stand near some by chance. With at most total / 5
+    # terms, less than one does so in this many texts.
+    any_ = together("kind").join(F.broadcast(rarity), "kind").filter(F.col("texts") * F.col("rarity") >= math.log(total / 5))
+    judged = checkpointed(one.select("term", "near", "rarity").unionByName(any_.select("term", "near", "rarity"))
+                          .filter("rarity > 0"))
     everywhere = (_terms(docs).join(bounded_broadcast(judged.select("term").distinct()), "term")
                   .groupBy("term").agg(F.count("*").alias("all")))
     share = 1 - F.log(F.greatest(F.col("all") / F.col("near"), F.lit(1.0))) / F.col("rarity")

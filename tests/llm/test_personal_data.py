@@ -61,6 +61,19 @@ def test_terms_that_reveal_an_entity(spark):
             assert row.clean == "Onlyhere met [email] today"
 
 
+def test_terms_beside_entities_of_single_texts(spark):
+    """Made-up notes: one name stands beside another address in each of four texts."""
+    rnd = random.Random(7)
+    filler = [f"filler{chr(97 + k)}" for k in range(26)]
+    texts = [" ".join(rnd.choices(filler, k=40)) for _ in range(200)]
+    texts += [" ".join([*rnd.choices(filler, k=20), f"Quibbleton {name}@example.org", *rnd.choices(filler, k=20)])
+              for name in ("home", "work", "club", "shop")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in find_personal_data(docs).collect():
+        terms = [s.value for s in row.spans if s.kind >= 4]
+        assert terms == (["Quibbleton"] if row.doc.doc_id >= 200 else [])
+
+
 def test_revealing_terms_go_wherever_they_stand(spark):
     """Made-up notes: a name also stands far from its address and in a text without it."""
     rnd = random.Random(8)
