@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import near_duplicates as near
+from tessera.llm.centroids import cluster_vectors
 from tessera.llm.decontamination import benchmark_hits
+from tessera.llm.fill_in_middle import MIDDLE, PREFIX, fill_in_middle, part, restore
 from tessera.llm.language import predict_language, train_language_model
 from tessera.llm.packing import pack
 from tessera.llm.personal_data import KINDS, find_personal_data
@@ -105,3 +107,19 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     location = work_path(spark, "web_archive", unique=True)
     location = location if "://" in location else f"file://{location}"
     return read_archive(write_archive(read_table(spark, folder, "pages"), location)).drop("payload")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster of 40, its distance from the centroid and the clusters' inertia."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"), dimensions=64, clusters=40, rounds=5, seed=2)
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the training
+    text and of the document restored from it."""
+    found = fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    output, form = F.col("output"), F.col("form")
+    length = lambda mark: F.when(form != "plain", F.char_length(part(output, mark)).cast("long"))
+    return found.select("doc.doc_id", "n", "form", length(PREFIX).alias("prefix_chars"),
+                        length(MIDDLE).alias("middle_chars"), F.sha2(output, 256).alias("output_sha256"),
+                        F.sha2(restore(output, form), 256).alias("restored_sha256"))
