@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows;
-    a larger table is returned unmarked and joins by shuffling."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# Largest table that is shipped whole to every task, in rows and in bytes of its JSON text.
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
+# A table whose files are at most this large is small enough without counting it.
+_SMALL_FILES = 64 << 10
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it is known to have at most ``max_rows`` rows and
+    ``max_bytes`` bytes; a larger table is returned unmarked and joins by shuffling.
+
+    One job counts them, except where the planner already knows the table to be tiny."""
+    if int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _SMALL_FILES:
+        return F.broadcast(df)
+    sizes = df.limit(max_rows + 1).select(F.length(F.to_json(F.struct("*"))).alias("_bytes"))
+    n_rows, n_bytes = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("_bytes"), F.lit(0))).first()
+    return F.broadcast(df) if n_rows <= max_rows and n_bytes <= max_bytes else df
 
 
 def encode_dimension(fact: DataFrame, column: str, dim: DataFrame, dim_name: str,

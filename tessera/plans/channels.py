@@ -16,7 +16,7 @@ from tessera.operators.dedup import duplicate_keys
 from tessera.operators.distribution import box_stats, count_outliers, value_counts
 from tessera.operators.joins import bounded_broadcast, encode_dimension
 from tessera.operators.ranking import positions
-from tessera.plans.tables_io import replace_table, table_at
+from tessera.plans.tables_io import replace_table, replace_with_rejects, table_at
 from tessera.sources.csv import integral_long, null_tokens, read_csv_text
 
 ACQUISITION_COLUMNS = ["customer_id", "channel", "cost", "conversion_rate", "revenue"]
@@ -116,8 +116,8 @@ def load_customers(acquisitions: DataFrame, channels: DataFrame,
         # Both outputs derive from the deduplicated rows; keep them while writing.
         distinct.persist()
         try:
-            loaded = replace_table(loaded, table_at(output_dir, "customer"), C.at_least_two_rows)
-            quarantine = replace_table(quarantine, table_at(output_dir, "customer_quarantine"))
+            loaded, quarantine = replace_with_rejects(loaded, quarantine, output_dir, "customer",
+                                                      C.at_least_two_rows)
         finally:
             distinct.unpersist()
     return loaded, quarantine

@@ -12,7 +12,7 @@ from tessera.operators.dedup import latest_by
 from tessera.operators.distribution import box_stats, value_counts
 from tessera.operators.ranking import BEFORE, running_counts
 from tessera.plans.posts import daily_aggregates
-from tessera.plans.tables_io import current_table, replace_table
+from tessera.plans.tables_io import merge_table
 
 # '#', then a letter, digit or underscore, then letters, combining marks, digits and underscores.
 HASHTAG = r"#([\p{L}\p{N}_][\p{L}\p{M}\p{N}_]*)"
@@ -110,11 +110,9 @@ def snapshot_history(snapshots: DataFrame) -> DataFrame:
 def merge_snapshot_history(spark, posts: DataFrame, location: str) -> DataFrame:
     """Merge snapshots into the history table at ``location``; late ones find their place,
     and merging the same ones again changes nothing."""
-    columns = ["post_id", "collected_at", "impressions", "likes"]
-    stored = current_table(spark, location)
-    rows = posts.select(columns)
-    return replace_table(snapshot_history(rows if stored is None else stored.select(columns).unionByName(rows)),
-                         location)
+    rows = posts.select("post_id", "collected_at", "impressions", "likes")
+    return merge_table(spark, location, lambda stored: snapshot_history(
+        rows if stored is None else stored.select(rows.columns).unionByName(rows)))
 
 
 def metric_rank_correlation(posts: DataFrame) -> DataFrame:

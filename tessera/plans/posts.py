@@ -23,7 +23,7 @@ from tessera.operators.distribution import (
 )
 from tessera.operators.profile import null_profile
 from tessera.operators.ranking import assign_tiles, positions, tile_breaks
-from tessera.plans.tables_io import current_table, replace_table, table_at
+from tessera.plans.tables_io import merge_table, replace_table, replace_with_rejects, table_at
 from tessera.session import checkpointed
 
 POST_COLUMNS = ["post_id", "account_id", "description", "duration", "publish_time", "permalink",
@@ -240,7 +240,7 @@ def merge_snapshots(table: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 def upsert_snapshots(spark, updates: DataFrame, path: str) -> DataFrame:
     """Merge ``updates`` into the lasting snapshot table at ``path``."""
-    return replace_table(merge_snapshots(current_table(spark, path), updates), path)
+    return merge_table(spark, path, lambda table: merge_snapshots(table, updates))
 
 
 def _typed(rows: DataFrame) -> DataFrame:
@@ -271,8 +271,8 @@ def load_posts(posts: DataFrame, output_dir: str | None = None,
         # Both outputs derive from the latest snapshots; keep them while writing.
         flagged.persist()
         try:
-            loaded = replace_table(loaded, table_at(output_dir, "post"), C.at_least_two_rows)
-            quarantine = replace_table(quarantine, table_at(output_dir, "post_quarantine"))
+            loaded, quarantine = replace_with_rejects(loaded, quarantine, output_dir, "post",
+                                                      C.at_least_two_rows)
         finally:
             flagged.unpersist()
     return loaded, quarantine

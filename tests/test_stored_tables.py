@@ -2,11 +2,15 @@
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.plans.posts import upsert_snapshots
+from tessera.plans.tables_io import (
+    _Store, current_table, merge_table, replace_with_rejects, stage_table, table_version)
 from tessera.sources.json_records import with_payload_check
 from tessera.sources.tables import read_table, stream_table
 from tessera.streaming.runner import read_output, run_available
@@ -76,3 +80,45 @@ def test_stream_reads_files_that_arrive_next_to_a_single_one(spark, scratch):
 def test_only_whole_json_texts_are_payloads(spark, payload, reason):
     rows = spark.createDataFrame([(payload,)], "payload string")
     assert with_payload_check(rows, "payload", "sample_id", ["x1"]).first().reason == reason
+
+
+def test_two_upserts_at_once_both_stay(spark, scratch):
+    """A second writer publishes while the first one is still merging."""
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "a long")
+    path, waiting = f"{scratch}/t", [rows(2, 3)]
+
+    def merge(new):
+        def merged(stored):
+            if waiting:
+                merge_table(spark, path, merge(waiting.pop()))
+            return new if stored is None else stored.union(new).distinct()
+        return merged
+
+    assert sorted(r.a for r in merge_table(spark, path, merge(rows(1))).collect()) == [1, 2, 3]
+    assert sorted(r.a for r in current_table(spark, path).collect()) == [1, 2, 3]
+    assert sorted(r.a for r in table_version(spark, path, 1).collect()) == [2, 3]
+
+
+def test_two_replacing_loads_at_once_make_two_versions(spark, scratch):
+    path = f"{scratch}/t"
+    staged = [stage_table(spark.range(n).toDF("a"), path) for n in (3, 4, 5)]
+    with ThreadPoolExecutor(3) as pool:
+        assert sorted(pool.map(lambda load: load.publish(), staged)) == [1, 2, 3]
+    assert sorted(table_version(spark, path, v).count() for v in (1, 2, 3)) == [3, 4, 5]
+
+
+def test_a_taken_version_number_is_not_replaced(spark, scratch):
+    path = f"{scratch}/t"
+    store = _Store(spark, path)
+    first, second = (stage_table(spark.range(n).toDF("a"), path).folder for n in (1, 2))
+    assert store.publish(1, first) and not store.publish(1, second)
+    assert store.load_of(1) == first and current_table(spark, path).count() == 1
+
+
+def test_a_load_that_cannot_keep_its_rejects_is_not_published(spark, scratch):
+    good, bad = spark.range(3).toDF("a"), spark.range(2).select(F.raise_error(F.lit("lost")).alias("a"))
+    replace_with_rejects(spark.range(9).toDF("a"), good, scratch, "t")
+    with pytest.raises(Exception, match="lost"):
+        replace_with_rejects(good, bad, scratch, "t")
+    assert current_table(spark, f"{scratch}/t").count() == 9
+    assert current_table(spark, f"{scratch}/t_quarantine").count() == 3
