@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ranking import GROUP_SIZE, tile_breaks, tile_end
+from tessera.operators.ranking import (
+    GROUP_SIZE, PARTITION, breaks_of_ranks, null_safe_join, running_counts, tile_end)
 
 # Multiplier of the inter-quartile range in Tukey's fences.
 TUKEY_K = 1.5
@@ -27,46 +28,40 @@ def fences(q1: Column, q3: Column, k: float = TUKEY_K) -> tuple[Column, Column]:
     return q1d - F.lit(k) * iqr, q3d + F.lit(k) * iqr
 
 
+def outside(value: Column, lower: Column, upper: Column) -> Column:
+    """Strictly below the lower or above the upper fence; null values or fences never are."""
+    return F.coalesce((value < lower) | (value > upper), F.lit(False))
+
+
 def box_stats(counts: DataFrame, keys: Sequence[str], value: str,
-              value_type: str = "bigint") -> DataFrame:
+              value_type: str = "bigint", count_outliers: bool = False) -> DataFrame:
     """Quartiles and fences per ``keys`` group from a table of value counts (``_cnt``).
 
     q1, median and q3 are the largest values of tiles 1-3 of four equal-count tiles
     (nulls first and counting toward n), not interpolated percentiles.
-    Returns keys, n_rows, q1, median, q3, lower_fence, upper_fence.
+    Returns keys, n_rows, q1, median, q3, lower_fence, upper_fence and, if asked for,
+    ``n_outliers``: the rows strictly outside the group's own fences.
     """
     keys = list(keys)
-    breaks = tile_breaks(counts, keys, value, tiles=4, weight="_cnt")
+    ranked = running_counts(counts, keys, [value], weight="_cnt", keep_partition=True)
+    breaks = breaks_of_ranks(ranked, keys, value)
     stats = breaks.groupBy(*keys).agg(
         F.max(GROUP_SIZE).cast("long").alias("n_rows"),
         *[F.max(F.when(F.col("tile") == j, F.col("tile_break"))).cast(value_type).alias(name)
           for j, name in ((1, "q1"), (2, "median"), (3, "q3"))])
     lower, upper = fences(F.col("q1"), F.col("q3"))
-    return stats.withColumn("lower_fence", lower).withColumn("upper_fence", upper)
-
-
-def outside(value: Column, lower: Column, upper: Column) -> Column:
-    """Strictly below the lower or above the upper fence; null values or fences never are."""
-    return F.coalesce((value < lower) | (value > upper), F.lit(False))
-
-
-def count_outliers(counts: DataFrame, stats: DataFrame, keys: Sequence[str], value: str,
-                   out_col: str = "n_outliers") -> DataFrame:
-    """Add to ``stats`` the number of rows strictly outside each group's own fences.
-
-    Works on value counts, so a hot group contributes one row per distinct value;
-    adaptive execution splits the join partition of a group that is still large.
-    """
-    keys = list(keys)
-    cond = [counts[k].eqNullSafe(stats[k]) for k in keys]
-    flagged = counts.join(stats.select(*keys, "lower_fence", "upper_fence"), cond, "inner") \
-        .select(*[counts[k] for k in keys],
-                F.when(outside(counts[value], F.col("lower_fence"), F.col("upper_fence")),
-                       counts["_cnt"]).otherwise(F.lit(0)).alias("_out"))
-    per_group = flagged.groupBy(*keys).agg(F.sum("_out").cast("long").alias(out_col))
-    cond2 = [stats[k].eqNullSafe(per_group[k]) for k in keys]
-    return stats.join(per_group, cond2, "left").select(
-        stats["*"], F.coalesce(per_group[out_col], F.lit(0)).cast("long").alias(out_col))
+    stats = stats.withColumn("lower_fence", lower).withColumn("upper_fence", upper)
+    if not count_outliers:
+        return stats
+    # Values meet their fences by group and range partition, so a large group's values stay
+    # spread over as many tasks as ranked them.
+    parts = ranked.select(PARTITION, *keys).distinct()
+    of_part = null_safe_join(parts, stats, keys, "inner").select(PARTITION, *keys, "lower_fence", "upper_fence")
+    flagged = null_safe_join(ranked, of_part, [PARTITION, *keys], "inner")
+    found = flagged.groupBy(*keys).agg(F.sum(
+        F.when(outside(F.col(value), F.col("lower_fence"), F.col("upper_fence")), F.col("_cnt"))
+        .otherwise(0)).cast("long").alias("n_outliers"))
+    return null_safe_join(stats, found, keys, "left")
 
 
 def approx_box_stats(df: DataFrame, keys: Sequence[str], value: str,

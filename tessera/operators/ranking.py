@@ -6,10 +6,12 @@ window by a few groups is barely better when one group holds a third of the rows
 task:
 
 1. range-partition the rows by (group keys, sort columns) so every partition holds a
-   contiguous, bounded slice of the global order (a hot group spans many partitions);
-2. materialise that layout once with a reliable checkpoint, so both uses below see the
-   same partitions even if executors are lost;
-3. rank rows inside each (partition, group) chunk with a window;
+   contiguous, bounded slice of the global order (a hot group spans many partitions), and
+   sort each partition;
+2. number its rows and materialise that layout once with a reliable checkpoint, so both uses
+   below see the same partitions even if executors are lost;
+3. take each row's place in its (partition, group) chunk from the row numbers; only weighted
+   rows, which are value counts and few, need a window for it;
 4. add the chunk's offset, taken from a small table of chunk sizes whose length is
    bounded by the number of chunks, not by the number of rows.
 """
@@ -23,15 +25,21 @@ from pyspark.sql import functions as F
 
 from tessera.session import checkpointed
 
+# monotonically_increasing_id keeps the row's number in its partition in this many low bits.
+_ROW_BITS = 33
+# Most chunks whose offsets are sent to every task.
+MAX_CHUNKS = 200_000
 
 BEFORE = "_before"
+PARTITION = "_pid"
 GROUP_SIZE = "_n"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    joined = left.join(right, cond, how)
-    return joined.select(left["*"], *[right[c] for c in right.columns if c not in keys])
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on equal keys, null being equal to null; the keys appear once."""
+    renamed = right.select(*[F.col(c).alias(f"_right_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_right_{k}" for k in keys])
 
 
 def running_counts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -43,36 +51,44 @@ def running_counts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     earlier when sorting by ``order`` ascending with nulls first; ``_n`` is the group's
     total weight. Rows that tie on ``order`` get distinct consecutive ranks in an
     arbitrary order. ``weight`` names a count column for pre-aggregated input; without it
-    every row weighs 1. Null keys form their own group. ``keep_partition`` keeps the
-    ``_pid`` column: the range partition that ranked the row.
+    every row weighs 1. Null keys form their own group. ``keep_partition`` keeps
+    ``PARTITION``: the range partition that ranked the row.
     """
     keys, order = list(keys), list(order)
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    base = df.withColumn("_w", w)
     sort_cols = [F.col(c).asc_nulls_first() for c in keys + order]
     # Without an explicit count, adaptive execution may merge neighbouring ranges to fit
-    # the data; the partition number is taken after that and checkpointed with the rows.
-    ranged = base.repartitionByRange(num_partitions, *sort_cols) if num_partitions \
-        else base.repartitionByRange(*sort_cols)
-    ranged = checkpointed(ranged.withColumn("_pid", F.spark_partition_id()))
-
-    chunk = Window.partitionBy("_pid", *keys)
-    ordered_chunk = chunk.orderBy(*[F.col(c).asc_nulls_first() for c in order]) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(ordered_chunk), F.lit(0)))
-
-    sizes = ranged.groupBy("_pid", *keys).agg(F.sum("_w").alias("_chunk_n"))
+    # the data; the rows are numbered after that and checkpointed with their numbers.
+    ranged = df.repartitionByRange(num_partitions, *sort_cols) if num_partitions \
+        else df.repartitionByRange(*sort_cols)
+    ranged = checkpointed(ranged.sortWithinPartitions(*sort_cols)
+                          .withColumn("_row", F.monotonically_increasing_id())) \
+        .withColumn(PARTITION, F.shiftright("_row", _ROW_BITS).cast("int"))
+
+    if weight:
+        ordered_chunk = Window.partitionBy(PARTITION, *keys).orderBy("_row") \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        ranged = ranged.withColumn("_before_here", F.coalesce(F.sum(weight).over(ordered_chunk), F.lit(0)))
+        chunk_size = F.sum(weight)
+    else:
+        ranged = ranged.withColumn("_before_here", F.col("_row"))
+        chunk_size = F.count(F.lit(1))
+
+    chunks = ranged.groupBy(PARTITION, *keys).agg(
+        chunk_size.alias("_size"), F.min("_before_here").alias("_first"))
     per_key = Window.partitionBy(*keys)
-    offsets = sizes.select(
-        "_pid", *keys,
-        F.coalesce(F.sum("_chunk_n").over(per_key.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.sum("_chunk_n").over(per_key).alias(GROUP_SIZE))
+    earlier = per_key.orderBy(PARTITION).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(
+        PARTITION, *keys,
+        (F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"),
+        F.sum("_size").over(per_key).cast("long").alias(GROUP_SIZE))
 
-    joined = _null_safe_join(local, offsets, ["_pid", *keys], "inner")
-    return (joined.withColumn(BEFORE, (F.col("_offset") + F.col("_local")).cast("long"))
-            .withColumn(GROUP_SIZE, F.col(GROUP_SIZE).cast("long"))
-            .drop("_offset", "_local", "_w", *([] if keep_partition else ["_pid"])))
+    # Computed once; only where there are very many groups do the rows join by another shuffle.
+    few = offsets.limit(MAX_CHUNKS + 1).toArrow()
+    if len(few) <= MAX_CHUNKS:
+        offsets = F.broadcast(df.sparkSession.createDataFrame(few, offsets.schema))
+    joined = null_safe_join(ranged, offsets, [PARTITION, *keys], "inner")
+    return (joined.withColumn(BEFORE, (F.col("_offset") + F.col("_before_here")).cast("long"))
+            .drop("_offset", "_before_here", "_row", *([] if keep_partition else [PARTITION])))
 
 
 def tile_end(j: int | Column, n: Column, tiles: int = 4) -> Column:
@@ -127,8 +143,13 @@ def tile_breaks(df: DataFrame, keys: Sequence[str], value: str, tiles: int = 4,
     keys = list(keys)
     cnt = F.sum(weight) if weight else F.count(F.lit(1))
     counts = df.groupBy(*keys, value).agg(cnt.cast("long").alias("_cnt"))
-    ranked = running_counts(counts, keys, [value], weight="_cnt")
-    n = F.col(GROUP_SIZE)
+    return breaks_of_ranks(running_counts(counts, keys, [value], weight="_cnt"), keys, value, tiles, tile_col, break_col)
+
+
+def breaks_of_ranks(ranked: DataFrame, keys: Sequence[str], value: str, tiles: int = 4,
+                    tile_col: str = "tile", break_col: str = "tile_break") -> DataFrame:
+    """As ``tile_breaks``, from value counts ``_cnt`` that ``running_counts`` has ranked."""
+    keys, n = list(keys), F.col(GROUP_SIZE)
     ends = F.filter(
         F.sequence(F.lit(1), F.lit(tiles)),
         lambda j: (tile_end(j, n, tiles) > F.col(BEFORE))
@@ -137,7 +158,7 @@ def tile_breaks(df: DataFrame, keys: Sequence[str], value: str, tiles: int = 4,
     found = ranked.select(*keys, F.explode(ends).alias(tile_col), F.col(value).alias(break_col))
     groups = ranked.select(*keys, GROUP_SIZE).dropDuplicates(keys)
     grid = groups.withColumn(tile_col, F.explode(F.sequence(F.lit(1), F.lit(tiles))))
-    return _null_safe_join(grid, found, [*keys, tile_col], "left")
+    return null_safe_join(grid, found, [*keys, tile_col], "left")
 
 
 def nearest_rank_percentiles(df: DataFrame, keys: Sequence[str], value: str,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions import lifetime_value as ltv_expr
 from tessera.operators import constraints as C
 from tessera.operators.dedup import duplicate_keys
-from tessera.operators.distribution import box_stats, count_outliers, value_counts
+from tessera.operators.distribution import box_stats, value_counts
 from tessera.operators.joins import bounded_broadcast, encode_dimension
 from tessera.operators.ranking import positions
 from tessera.plans.tables_io import replace_table, replace_with_rejects, table_at
@@ -170,8 +170,7 @@ def channel_ltv_box_stats(acquisitions: DataFrame, channels: DataFrame) -> DataF
     customers = customer_load(acquisitions, channels)
     known = customers.filter(F.col("channel_id").isNotNull())
     counts = value_counts(known, ["channel_id"], "lifetime_value")
-    stats = box_stats(counts, ["channel_id"], "lifetime_value", value_type="double")
-    stats = count_outliers(counts, stats, ["channel_id"], "lifetime_value")
+    stats = box_stats(counts, ["channel_id"], "lifetime_value", value_type="double", count_outliers=True)
     return stats.select("channel_id", F.col("n_rows").alias("n_customers"), "q1", "median", "q3",
                         "lower_fence", "upper_fence", "n_outliers")
 

@@ -66,11 +66,26 @@ def _lit(x: float) -> str:
 
 def train_valid_split(samples: DataFrame, order: str = KEY, test_size: float = TEST_SIZE) -> DataFrame:
     """Every row with ``split``: the first ``floor(n * (1 - test_size))`` rows in ``order``
-    (computed in binary64) are 'train', the rest 'valid'. No shuffling, no sampling."""
-    ranked = running_counts(samples, [], [order])
+    (computed in binary64, nulls first) are 'train', the rest 'valid'. No sampling.
+
+    Only the ``order`` column is shuffled, to find the value where the sets meet; the rows
+    are then told apart by comparison with it."""
+    ranked = running_counts(samples.select(order), [], [order])
     cut = F.floor(F.col(GROUP_SIZE).cast("double") * F.lit(1.0 - test_size))
-    return ranked.withColumn("split", F.when(F.col(BEFORE) < cut, F.lit("train"))
-                             .otherwise(F.lit("valid"))).drop(BEFORE, GROUP_SIZE)
+    last = ranked.filter(F.col(BEFORE) == cut - 1).select(order).first()
+    if last is None:
+        return samples.withColumn("split", F.lit("valid"))
+    key, border = F.col(order), F.lit(last[0]).cast(samples.schema[order].dataType)
+    at_border = key.eqNullSafe(border)
+    earlier = F.coalesce(key < border, border.isNotNull())
+    ties, in_train = ranked.filter(at_border).agg(F.count(F.lit(1)), F.count_if(F.col(BEFORE) < cut)).first()
+    if ties == in_train:
+        return samples.withColumn("split", F.when(earlier | at_border, "train").otherwise("valid"))
+    # The sets meet between rows of one value: so many of these are 'train'.
+    tied = running_counts(samples.filter(at_border), [], [order]).withColumn(
+        "split", F.when(F.col(BEFORE) < in_train, "train").otherwise("valid")).drop(BEFORE, GROUP_SIZE)
+    others = samples.filter(~at_border).withColumn("split", F.when(earlier, "train").otherwise("valid"))
+    return others.unionByName(tied)
 
 
 def split_label_counts(split: DataFrame, label: str = LABEL) -> DataFrame:
@@ -303,14 +318,3 @@ def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
         kept[i], weights[i] = trees.trees[i]._java_obj, float(trees.treeWeights[i])
     shorter = GBTClassificationModel(package.classification.GBTClassificationModel(trees.uid, kept, weights))
     return PipelineModel(stages=[*model.stages[:-1], shorter])
-
-
-def refit_to_best_round(split: DataFrame, curve: DataFrame, **settings) -> tuple[PipelineModel, DataFrame, int]:
-    """Retrain with as many rounds as the best validation round of ``curve``.
-
-    Boosting here is deterministic (no row or feature sampling, fixed seed), so the refit
-    reproduces the first trees of the longer run. Returns (model, scaler statistics, rounds).
-    """
-    rounds = best_round(curve).collect()[0]["round"]
-    model, stats = fit_classifier(split, rounds=rounds, **settings)
-    return model, stats, rounds

@@ -17,7 +17,6 @@ from tessera.operators.dedup import duplicate_keys, latest_by
 from tessera.operators.distribution import (
     approx_box_stats as approx_stats,
     box_stats as exact_box_stats,
-    count_outliers,
     outside,
     value_counts,
 )
@@ -66,8 +65,9 @@ def post_metrics_long(posts: DataFrame) -> DataFrame:
 
 
 def quartile_breaks(posts: DataFrame) -> DataFrame:
-    """Tile 1-4 breaks of each metric over the whole table."""
-    breaks = tile_breaks(metrics_long(posts), ["metric"], "value")
+    """Tile 1-4 breaks of each metric over the whole table; null without posts."""
+    counts = value_counts(metrics_long(posts), ["metric"], "value")
+    breaks = tile_breaks(counts.unionByName(_no_values(posts, METRICS)), ["metric"], "value", weight="_cnt")
     return breaks.select("metric", F.col("tile").cast("int"), F.col("tile_break").cast("long"))
 
 
@@ -78,9 +78,19 @@ def quartile_breaks_by_type(posts: DataFrame) -> DataFrame:
         "metric", "post_type", F.col("tile").cast("int"), F.col("tile_break").cast("long"))
 
 
-def _type_and_total_counts(long: DataFrame, value: str = "value") -> DataFrame:
+def _no_values(posts: DataFrame, metrics: list[str]) -> DataFrame:
+    """A value count of zero for each metric, so that each one appears even without posts."""
+    return posts.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, metrics))).alias("metric"), F.lit(None).cast("long").alias("value"),
+        F.lit(0).cast("long").alias("_cnt"))
+
+
+def _type_and_total_counts(long: DataFrame, metrics: list[str]) -> DataFrame:
+    """Value counts of each metric over all posts and per post type."""
+    value = "value"
     by_type = value_counts(long, ["metric", "post_type"], value)
-    total = by_type.groupBy("metric", value).agg(F.sum("_cnt").alias("_cnt")).select(
+    summed = by_type.groupBy("metric", value).agg(F.sum("_cnt").alias("_cnt"))
+    total = summed.unionByName(_no_values(long, metrics)).select(
         "metric", F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("post_type"),
         value, "_cnt")
     typed = by_type.select("metric", F.lit(False).alias("is_total"), "post_type", value, "_cnt")
@@ -97,7 +107,7 @@ def box_stats(posts: DataFrame) -> DataFrame:
     Value counts per (metric, type) are computed once; the whole-table counts are their
     sums, so the post rows are scanned and shuffled once.
     """
-    counts = _type_and_total_counts(metrics_long(posts))
+    counts = _type_and_total_counts(metrics_long(posts), METRICS)
     stats = exact_box_stats(counts, ["metric", "is_total", "post_type"], "value")
     return stats.select(*BOX_COLUMNS)
 
@@ -172,8 +182,7 @@ def box_stats_by_account(posts: DataFrame) -> DataFrame:
     """
     long = metrics_long(posts, "account_id")
     counts = value_counts(long, ["metric", "account_id"], "value")
-    stats = exact_box_stats(counts, ["metric", "account_id"], "value")
-    stats = count_outliers(counts, stats, ["metric", "account_id"], "value")
+    stats = exact_box_stats(counts, ["metric", "account_id"], "value", count_outliers=True)
     return stats.select("metric", "account_id", "n_rows", "q1", "median", "q3", "lower_fence",
                         "upper_fence", "n_outliers")
 
@@ -185,10 +194,8 @@ def follows_zero_box_stats(posts: DataFrame) -> DataFrame:
                           "nullif(CAST(impressions AS BIGINT), 0)"))
     long = posts.select(F.lit("follows_per_mille").alias("metric"), "post_type",
                         ratio.alias("value"))
-    counts = _type_and_total_counts(long)
-    keys = ["metric", "is_total", "post_type"]
-    stats = exact_box_stats(counts, keys, "value")
-    stats = count_outliers(counts, stats, keys, "value")
+    counts = _type_and_total_counts(long, ["follows_per_mille"])
+    stats = exact_box_stats(counts, ["metric", "is_total", "post_type"], "value", count_outliers=True)
     return stats.select("is_total", "post_type", "n_rows", "q1", "median", "q3", "lower_fence",
                         "upper_fence", "n_outliers")
 

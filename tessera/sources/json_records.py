@@ -44,6 +44,15 @@ def record_is_valid(element: Column, key: str, values: Sequence[str]) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def _computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row.
+
+    The optimizer copies the expression of an ordinary column into every place that uses it,
+    filters included. It does not do so with the output of a generator, here one that gives
+    one row for each row."""
+    return df.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))
+
+
 def with_payload_check(df: DataFrame, payload: str, key: str, values: Sequence[str]) -> DataFrame:
     """Add ``_records`` (the parsed array, null when unusable) and ``reason``: null for a
     valid payload, else the first of 'null_payload', 'not_json', 'not_array',
@@ -51,19 +60,20 @@ def with_payload_check(df: DataFrame, payload: str, key: str, values: Sequence[s
 
     The parser stops after the first value of a text. So the payload is parsed as the only
     element of an array and as the only field of an object: text after its value spoils one
-    or the other. Repeated keys are allowed, the last one counts."""
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    or the other. Each payload is parsed these two times. Where a record repeats a key, the
+    last one counts if the session sets ``spark.sql.variant.allowDuplicateKeys``, as
+    ``build_session`` does; otherwise the payload is not JSON."""
     array = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
     field = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
-    parsed = df.withColumn("_a", F.try_variant_get(array, "$", "array<variant>"))
-    parsed = parsed.withColumn("_v", F.when((F.size("_a") == 1) & field.isNotNull(), F.get("_a", F.lit(0))))
-    parsed = parsed.withColumn("_records", F.try_variant_get("_v", "$", "array<variant>")).drop("_a")
+    parsed = _computed(df, _all=F.try_variant_get(array, "$", "array<variant>"), _whole=field.isNotNull())
+    value = F.when((F.size("_all") == 1) & F.col("_whole"), F.get("_all", F.lit(0)))
+    parsed = _computed(parsed, _value=value, _records=F.try_variant_get(value, "$", "array<variant>"))
     bad = F.exists(F.col("_records"), lambda e: ~record_is_valid(e, key, values))
     reason = (F.when(F.col(payload).isNull(), F.lit(NULL_PAYLOAD))
-              .when(F.col("_v").isNull(), F.lit(NOT_JSON))
+              .when(F.col("_value").isNull(), F.lit(NOT_JSON))
               .when(F.col("_records").isNull(), F.lit(NOT_ARRAY))
               .when(bad, F.lit(BAD_RECORD)))
-    return parsed.withColumn("reason", reason).drop("_v")
+    return _computed(parsed, reason=reason).drop("_all", "_whole", "_value")
 
 
 def explode_records(checked: DataFrame, ids: Sequence[str], key: str, values: Sequence[str],

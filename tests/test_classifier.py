@@ -32,6 +32,17 @@ def test_positional_split(spark, n, train):
     assert len(split) == n
 
 
+@pytest.mark.parametrize("ids", [[], [5], [None, None, 1, 1], [7] * 10, [1, 2, 3, 3, 3, 3, 3, 4, 5, 6],
+                                 [None] * 8 + [1, 2], [1, 2, 3, 4, 5, 6, 6, 8, 9, 10]])
+def test_split_between_rows_of_one_id(spark, ids):
+    df = spark.createDataFrame([(i,) for i in ids], "sample_id long")
+    split = [(r["sample_id"], r["split"]) for r in clf.train_valid_split(df).collect()]
+    order = sorted(ids, key=lambda i: (i is not None, i or 0))
+    cut = math.floor(len(ids) * 0.7)
+    assert sorted(split, key=str) == sorted(
+        ((i, "train" if at < cut else "valid") for at, i in enumerate(order)), key=str)
+
+
 def test_scaler_uses_training_rows_only(spark):
     df = spark.createDataFrame(
         [(1, 1.0, 5.0, "train"), (2, 2.0, 5.0, "train"), (3, 3.0, 5.0, "train"),
@@ -92,20 +103,6 @@ def test_loading_a_missing_model_fails(scratch):
         clf.load_model(f"{scratch}/missing")
 
 
-def test_refit_to_best_round_reproduces_the_prefix(spark):
-    split = clf.train_valid_split(rule_samples(spark, 400)).checkpoint()
-    model, _ = clf.fit_classifier(split, rounds=6)
-    curve = clf.training_curve(model, split).checkpoint()
-    refit, _, rounds = clf.refit_to_best_round(split, curve)
-    assert 1 <= rounds <= 6
-    assert len(clf.trees_of(refit).trees) == rounds
-    full = {(r["dataset"], r["round"]): r for r in curve.collect()}
-    short = {(r["dataset"], r["round"]): r for r in clf.training_curve(refit, split).collect()}
-    for key, r in short.items():
-        assert abs(r["logloss"] - full[key]["logloss"]) < 1e-12
-        assert r["error"] == full[key]["error"]
-
-
 def test_shortened_model_and_reports_agree_with_the_curve(spark, scratch):
     split = clf.train_valid_split(rule_samples(spark, 400)).checkpoint()
     model, stats = clf.fit_classifier(split, rounds=4)

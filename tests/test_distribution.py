@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tessera.operators.distribution import box_stats, count_outliers, value_counts
+from tessera.operators.distribution import box_stats, value_counts
 from tessera.plans import posts as P
 from tessera.sources.tables import read_table
 
@@ -8,8 +8,7 @@ from tessera.sources.tables import read_table
 def stats_of(spark, values):
     df = spark.createDataFrame([("g", v) for v in values], "g string, v long")
     counts = value_counts(df, ["g"], "v")
-    stats = count_outliers(counts, box_stats(counts, ["g"], "v"), ["g"], "v")
-    r = stats.collect()[0]
+    r = box_stats(counts, ["g"], "v", count_outliers=True).collect()[0]
     return (r["q1"], r["median"], r["q3"], r["lower_fence"], r["upper_fence"], r["n_outliers"])
 
 
@@ -50,3 +49,19 @@ def test_outlier_counts_of_an_empty_table(spark, root):
     posts = spark.read.parquet(f"{root}/odd/posts.parquet").limit(0)
     assert {tuple(r)[1:] for r in P.outlier_counts(posts).collect()} == {(0, 0, None)}
     assert P.outlier_counts(posts).count() == 5
+
+
+def test_breaks_and_box_stats_of_an_empty_table(spark, root):
+    posts = spark.read.parquet(f"{root}/odd/posts.parquet").limit(0)
+    assert sorted(map(tuple, P.quartile_breaks(posts).collect())) == \
+        sorted((m, tile, None) for m in P.METRICS for tile in (1, 2, 3, 4))
+    assert sorted(map(tuple, P.box_stats(posts).collect())) == \
+        sorted((m, True, None, 0, None, None, None, None, None) for m in P.METRICS)
+    assert P.box_stats_by_account(posts).count() == 0
+
+
+def test_outliers_of_a_group_that_spans_partitions(spark):
+    rows = [("hot", v) for v in range(2000)] + [("hot", v) for v in (9_000, 9_001, -9_000)] + [(None, 1), (None, None)]
+    counts = value_counts(spark.createDataFrame(rows, "g string, v long"), ["g"], "v")
+    found = {r["g"]: (r["n_rows"], r["n_outliers"]) for r in box_stats(counts, ["g"], "v", count_outliers=True).collect()}
+    assert found == {"hot": (2003, 3), None: (2, 0)}

@@ -77,3 +77,10 @@ def test_nearest_rank_percentiles(spark):
     assert got["a"] == (20, 10.0, 19.0)
     assert got["b"] == (3, 5.0, 9.0)
     assert got["hot"] == (5000, 49.0, 94.0)
+
+
+def test_many_groups_join_their_offsets_by_shuffle(spark, monkeypatch):
+    monkeypatch.setattr("tessera.operators.ranking.MAX_CHUNKS", 3)
+    rows = [(k, v) for k in [*range(20), None] for v in range(5)]
+    ranked = running_counts(spark.createDataFrame(rows, "k long, v long"), ["k"], ["v"]).collect()
+    assert len(ranked) == len(rows) and all((r[BEFORE], r[GROUP_SIZE]) == (r["v"], 5) for r in ranked)

@@ -1,5 +1,3 @@
-import json
-
 from pyspark.sql import functions as F
 
 from tessera.plans import classifier as clf
@@ -65,6 +63,12 @@ def test_request_stream_scores_each_request_once(spark, root, scratch):
     got = spark.read.parquet(f"{out}/predictions").drop("batch_id")
     want = rq.score_request_batch(requests, model)
     assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
-    quarantined = spark.read.parquet(f"{out}/request_quarantine").select("request_id", "reason")
-    assert normalized(quarantined.collect()) == \
-        normalized(rq.request_quarantine(requests).select("request_id", "reason").collect())
+    found = sscore.read_quarantine(spark, out)
+    want = rq.request_quarantine(requests.unionByName(again))
+    assert found.columns == want.columns
+    assert normalized(found.collect()) == normalized(want.collect())
+    assert found.filter("n_deliveries > 1").count() > 0
+
+
+def test_quarantine_of_a_stream_without_output(spark, scratch):
+    assert sscore.read_quarantine(spark, f"{scratch}/none").count() == 0
