@@ -16,8 +16,11 @@ Saving the pipeline therefore saves the scaler statistics with the trees.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -261,30 +264,56 @@ def trees_of(model: PipelineModel) -> GBTClassificationModel:
 
 
 def training_curve(model: PipelineModel, split: DataFrame, label: str = LABEL) -> DataFrame:
-    """Log loss and error rate on 'train' and 'valid' after each boosting round.
+    """Log loss and error rate on 'train' and 'valid' after each boosting round, as
+    ``binary_metrics`` defines them.
 
-    Each tree is applied once per row; the running margins of rounds 1..k give
-    ``p = 1 / (1 + exp(-2 * margin))``, the probability the trees' logistic loss defines.
-    The per-round rows are aggregated map-side, so only (dataset, round) totals shuffle.
-    """
-    gbt = trees_of(model)
-    features = PipelineModel(stages=model.stages[:-1]).transform(split) \
-        .select(F.col("split").alias("dataset"), F.col(label).cast("double").alias("_y"), "features")
-    weights = list(gbt.treeWeights)
-    for i, tree in enumerate(gbt.trees):
-        features = tree.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}") \
-            .transform(features)
-    contrib = F.array(*[F.col(f"_t{i}") * F.lit(w) for i, w in enumerate(weights)])
-    start = F.struct(F.array().cast("array<double>").alias("m"), F.lit(0.0).alias("s"))
-    margins = F.aggregate(
-        contrib, start,
-        lambda acc, x: F.struct(F.array_append(acc["m"], acc["s"] + x).alias("m"),
-                                (acc["s"] + x).alias("s")),
-        lambda acc: acc["m"])
-    rows = features.select("dataset", "_y", F.posexplode(margins).alias("_r", "_m")) \
-        .withColumn("round", (F.col("_r") + 1).cast("int")) \
-        .withColumn("_p", 1.0 / (1.0 + F.exp(-2.0 * F.col("_m"))))
-    return binary_metrics(rows, "_y", "_p", ["dataset", "round"])
+    One pass finds the leaf of every tree that a row falls into. The running sums of the
+    leaves' predictions are the margins after each round, with the probability
+    ``p = 1 / (1 + exp(-2 * margin))`` that the trees' logistic loss defines. Each task sends
+    one row per dataset and round."""
+    trees = trees_of(model)
+    leaves = trees.copy({trees.leafCol: "_leaves", trees.predictionCol: "", trees.probabilityCol: "",
+                         trees.rawPredictionCol: ""})
+    found = PipelineModel(stages=[*model.stages[:-1], leaves]).transform(split.filter(F.col(label).isNotNull()))
+    sums = found.select(F.col("split").alias("dataset"), F.col(label).cast("double").alias("y"),
+                        vector_to_array("_leaves").alias("leaves")) \
+        .mapInArrow(_round_sums(_leaf_margins(trees)), "dataset string, round int, n long, loss double, wrong double")
+    mean = lambda total: F.sum(total) / F.sum("n")
+    return sums.groupBy("dataset", "round").agg(mean("loss").alias("logloss"), mean("wrong").alias("error"))
+
+
+def _leaf_margins(trees: GBTClassificationModel) -> np.ndarray:
+    """What each leaf adds to the margin: one line per tree, its leaves in the order that
+    numbers them, which is also the order in which the model's description lists them."""
+    described = re.split(r"\n\s*Tree \d+ \(weight .*\):", trees.toDebugString)[1:]
+    values = [np.array(re.findall(r"Predict: (\S+)", tree), float) for tree in described]
+    table = np.zeros((len(values), max(map(len, values))))
+    for line, leaves, weight in zip(table, values, trees.treeWeights):
+        line[: len(leaves)] = leaves * weight
+    return table
+
+
+def _round_sums(margins: np.ndarray):
+    """Rows, summed log loss and wrong labels after each round, per dataset of a task."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rounds, totals = len(margins), {}
+        for batch in batches:
+            leaves = batch["leaves"].flatten().to_numpy().reshape(-1, rounds).astype(int)
+            y = batch["y"].to_numpy()[:, None]
+            p = 1 / (1 + np.exp(-2 * np.cumsum(margins[np.arange(rounds), leaves], axis=1)))
+            inner = np.clip(p, 1e-15, 1 - 1e-15)
+            losses = -y * np.log(inner) - (1 - y) * np.log(1 - inner)
+            names = np.array(batch["dataset"].to_pylist())
+            for name in set(names.tolist()):
+                own = names == name
+                totals[name] = totals.get(name, 0) + np.array(
+                    [np.full(rounds, own.sum()), losses[own].sum(axis=0), ((p > 0.5) != y)[own].sum(axis=0)])
+        for name, (n, loss, wrong) in totals.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * rounds), pa.array(np.arange(1, rounds + 1), pa.int32()),
+                 pa.array(n.astype(np.int64)), pa.array(loss), pa.array(wrong)],
+                names=["dataset", "round", "n", "loss", "wrong"])
+    return sums
 
 
 def binary_metrics(rows: DataFrame, label: str, probability: str,

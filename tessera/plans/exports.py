@@ -13,8 +13,8 @@ from tessera.functions import parse_timestamp
 from tessera.plans.channels import read_acquisitions_csv
 from tessera.plans.classifier import FEATURES, KEY, LABEL
 from tessera.plans.posts import POST_COLUMNS, load_posts
-from tessera.plans.tables_io import replace_table, table_at
-from tessera.sources.csv import TIMESTAMP_FORMAT, csv_files, integral_long, null_tokens, read_csv_text
+from tessera.plans.tables_io import replace_table, replace_with_rejects, table_at
+from tessera.sources.csv import TIMESTAMP_FORMAT, csv_files, first_lines, integral_long, null_tokens, read_csv_text
 
 POST_TEXTS = ["description", "publish_time", "permalink", "post_type", "data_comment", "date"]
 SAMPLE_COLUMNS = [KEY, *FEATURES, LABEL]
@@ -60,16 +60,15 @@ def load_post_export(spark: SparkSession, folder: str, output_dir: str) -> DataF
     return loaded
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> list[tuple[list[str], list[str]]]:
-    """Column names and files of each header line in use, blanks turned into underscores."""
-    files = csv_files(spark, folder)
-    names = F.split(F.translate("value", ' "', "_"), ",")
-    lines = spark.read.text(files).select(names.alias("names"), F.col("_metadata.file_path").alias("file"))
-    headers = lines.filter(F.array_sort("names") == F.array(*[F.lit(c) for c in sorted(SAMPLE_COLUMNS)]))
-    found = [(row.names, row.files) for row in headers.groupBy("names").agg(F.collect_set("file").alias("files"))
-             .collect()]  # one row per order of columns
-    if sum(len(group) for _, group in found) < len(files):
-        raise ValueError(f"a CSV file in {folder} lacks a header line with the columns of labelled samples")
+def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of each order of columns, from their header lines; blanks in names become
+    underscores."""
+    files, found = csv_files(spark, folder), {}
+    for file, line in zip(files, first_lines(spark, files)):
+        names = tuple(line.replace('"', "").replace(" ", "_").split(","))
+        if sorted(names) != sorted(SAMPLE_COLUMNS):
+            raise ValueError(f"{file} lacks a header line with the columns of labelled samples")
+        found.setdefault(names, []).append(file)
     return found
 
 
@@ -77,13 +76,15 @@ def load_samples_export(spark: SparkSession, folder: str, output_dir: str) -> Da
     """Labelled samples from CSV files whose headers name the columns, in any order and with
     blanks. A record with a text that is no number is rejected whole."""
     text = None
-    for names, files in _files_by_header(spark, folder):
+    for names, files in _files_by_header(spark, folder).items():
         schema = ", ".join(f"`{c}` string" for c in names)
         part = spark.read.schema(schema).csv(files, header=True).select(SAMPLE_COLUMNS)
         text = part if text is None else text.unionByName(part)
     text = text.select(*[null_tokens(c).alias(c) for c in SAMPLE_COLUMNS])
     typed = {c: integral_long(F.col(c)) if c in (KEY, LABEL) else decimal_number(F.col(c)) for c in SAMPLE_COLUMNS}
-    flagged = text.withColumn("bad_columns", _bad_columns(typed))
-    replace_table(flagged.filter(F.size("bad_columns") > 0), table_at(output_dir, "sample_quarantine"))
-    return replace_table(flagged.filter(F.size("bad_columns") == 0)
-                         .select(*[value.alias(c) for c, value in typed.items()]), table_at(output_dir, "sample"))
+    flagged = text.withColumn("bad_columns", _bad_columns(typed)).persist()  # read once for both tables
+    good = flagged.filter(F.size("bad_columns") == 0).select(*[value.alias(c) for c, value in typed.items()])
+    try:
+        return replace_with_rejects(good, flagged.filter(F.size("bad_columns") > 0), output_dir, "sample")[0]
+    finally:
+        flagged.unpersist()

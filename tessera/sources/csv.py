@@ -4,6 +4,8 @@ ingestion of exports whose nulls are spelled as tokens."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +43,29 @@ def csv_files(spark: SparkSession, folder: str) -> list[str]:
     """The CSV files of ``folder``; raises ``FileNotFoundError`` when there is none."""
     files = []
     if path_exists(spark, folder):
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv") \
-            .load(folder).select("path").inputFiles()
+        found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+        files = [unquote(file) for file in found.select("path").inputFiles()]
     if not files:
         raise FileNotFoundError(f"no CSV file in {folder}")
     return files
 
 
+def first_lines(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """The first line of each file ('' if it is empty), without reading the rest."""
+    java, hadoop = spark._jvm.java.io, spark._jsc.hadoopConfiguration()
+
+    def first_line(file: str) -> str:
+        path = spark._jvm.org.apache.hadoop.fs.Path(file)
+        opened = path.getFileSystem(hadoop).open(path)
+        try:
+            return java.BufferedReader(java.InputStreamReader(opened, "UTF-8")).readLine() or ""
+        finally:
+            opened.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return list(pool.map(first_line, files))
+
+
 def read_csv(spark: SparkSession, folder: str, schema: StructType,
              multi_line: bool = True) -> DataFrame:
     """Read every CSV file of ``folder`` with a declared schema (fields bind by position).

@@ -60,3 +60,24 @@ def test_seeded_channel_dimension(spark, root):
     from tessera.plans.channels import channel_dimension
     given = read_table(spark, f"{root}/sf0.001", "acq_channels")
     assert sorted(channel_dimension(spark).collect()) == sorted(given.collect())
+
+
+def test_labelled_samples_in_files_with_different_headers(spark, scratch):
+    from tessera.plans.exports import SAMPLE_COLUMNS, load_samples_export
+    from tessera.plans.tables_io import current_table
+    folder = f"{scratch}/an export"
+    os.makedirs(folder)
+    # Made-up records: the second file has its columns in reverse order and one unreadable number.
+    record = ["1", *["0.5"] * 12, "1"]
+    with open(f"{folder}/a.csv", "w") as file:
+        file.write(",".join(c.replace("_", " ") for c in SAMPLE_COLUMNS) + "\n" + ",".join(record) + "\n")
+    with open(f"{folder}/b.csv", "w") as file:
+        file.write('"' + '","'.join(SAMPLE_COLUMNS[::-1]) + '"\r\n0,NA,' + ",".join(["1e-1"] * 11) + ",2.0\r\n"
+                   "0,x," + ",".join(["1"] * 11) + ",3\r\n")
+    loaded = load_samples_export(spark, folder, f"{scratch}/out")
+    assert sorted(map(tuple, loaded.collect())) == [(1, *[0.5] * 12, 1), (2, *[0.1] * 11, None, 0)]
+    assert [r.bad_columns for r in current_table(spark, f"{scratch}/out/sample_quarantine").collect()] == [["worst_area"]]
+    with open(f"{folder}/c.csv", "w"):
+        pass
+    with pytest.raises(ValueError, match="c.csv"):
+        load_samples_export(spark, folder, f"{scratch}/out")
