@@ -76,7 +76,7 @@ def _cut(tokenizer, sequence_tokens: int, end_token: int):
         encoder, task, seen = word_tokenizer(tokenizer.value), TaskContext.get().partitionId(), Counter()
         end = np.array([end_token], np.uint32)
         for batch in text_slices(batches, "text"):
-            ids, bounds = encoder.encode(batch["text"].to_pylist())
+            ids, bounds = encoder.encode(batch["text"])
             rows, source = [], []
             for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                 own = np.concatenate([ids[a:b], end])

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tessera.llm.words import ranges
 
-#: Distinct words remembered by a task.
-CACHED_WORDS = 1_000_000
+#: Distinct runs of letters, digits or other characters remembered by a task.
+CACHED_RUNS = 1_000_000
 
-_GAPS = re.compile(r"[ \t\r\n]+")
 # Words of these characters, without "<|", are cut by the tokenizer into runs of letters,
 # single digits and runs of other characters, whatever their case.
-_PLAIN = re.compile(r"(?:(?!<\|)[!-&(-~À-ÖØ-öø-ÿ])+")
-_RUNS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+_PLAIN = "^[!-&(-~À-ÖØ-öø-ÿ]+$"
+_RUN = "([a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+)"
 
 
 @lru_cache(maxsize=1)
@@ -35,8 +35,9 @@ class WordTokenizer:
     """Encodes texts with a lower-casing tokenizer that never joins letters, digits and other
     characters, or words across white space.
 
-    Each distinct word is then encoded once and its ids are looked up afterwards, which
-    gives the same ids as encoding whole texts."""
+    Texts are cut into words, and distinct words into runs, by Arrow. Each distinct run is
+    encoded once and its ids are looked up afterwards, which gives the same ids as encoding
+    whole texts."""
 
     def __init__(self, json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -49,47 +50,60 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.runs: dict[str, list[int]] = {}
+        """Forget all runs but the empty one, which has no ids."""
+        self.known = {"": 0}
         self.ids = np.zeros(0, np.uint32)
-        self.starts = self.lengths = np.zeros(0, np.int64)
+        self.starts = self.lengths = np.zeros(1, np.int64)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the n + 1 offsets of the texts in it."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_RUNS:
             self._forget()
-        words = [_GAPS.split(text) if text else [] for text in texts]
-        flat = [word for found in words for word in found]
-        self._learn(list(set(flat) - self.known.keys()))
-        codes = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        found = words.flatten().dictionary_encode()
+        ids, bounds = self._encode_words(found.dictionary)
+        codes = found.indices.to_numpy()
+        lengths = np.diff(bounds)[codes]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return ids[ranges(bounds[codes], lengths)], ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words, and the n + 1 offsets of the words in them."""
+        marked = pc.replace_substring_regex(pc.utf8_lower(words), _RUN, r"\1 ")
+        runs = pc.split_pattern(pc.if_else(_is_plain(words), marked, words), " ")
+        found = runs.flatten().dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        self._learn([run for run in distinct if run not in self.known])
+        codes = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[found.indices.to_numpy()]
         lengths = self.lengths[codes]
-        ids = self.ids[ranges(self.starts[codes], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        return ids, ends[np.cumsum([0, *map(len, words)])]
-
-    def _encode_runs(self, runs: list[str]) -> list[list[int]]:
-        """Encodes many runs as one text: each ends with the next id that ends a word."""
-        encode = lambda text: self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        plain = [run for run in runs if _PLAIN.fullmatch(run)]
-        found = {}
-        for start in range(0, len(plain), 4096):
-            part = plain[start : start + 4096]
-            ids = encode(" ".join(part))
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
-            if len(ends) == len(part):
-                found.update(zip(part, (ids[a:b] for a, b in zip([0, *ends], ends))))
-        return [found[run] if run in found else encode(run) for run in runs]
+        return self.ids[ranges(self.starts[codes], lengths)], ends[runs.offsets.to_numpy()]
 
-    def _learn(self, words: list[str]) -> None:
-        if not words:
+    def _learn(self, runs: list[str]) -> None:
+        """Encodes many plain runs as one text: each ends with the next id that ends a word."""
+        if not runs:
             return
-        parts = [_RUNS.findall(word.lower()) if _PLAIN.fullmatch(word) else [word] for word in words]
-        new = list({run for found in parts for run in found} - self.runs.keys())
-        self.runs.update(zip(new, self._encode_runs(new)))
-        encoded = [self.runs[found[0]] if len(found) == 1 else [i for run in found for i in self.runs[run]]
-                   for found in parts]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        encode = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        plain = _is_plain(pa.array(runs)).to_numpy(zero_copy_only=False)
+        alone, parts = np.flatnonzero(~plain).tolist(), []
+        together = np.flatnonzero(plain).tolist()
+        for start in range(0, len(together), 4096):
+            part = together[start : start + 4096]
+            ids = np.array(encode([" ".join([runs[i] for i in part])])[0], np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(part):
+                parts.append((part, ids, np.diff(ends, prepend=0)))
+            else:
+                alone += part
+        single = encode([runs[i] for i in alone])
+        parts.append((alone, np.array([i for ids in single for i in ids], np.uint32), np.array(list(map(len, single)), np.int64)))
+        order = [i for part, _, _ in parts for i in part]
+        lengths = np.concatenate([lengths for _, _, lengths in parts])
+        self.known.update(zip([runs[i] for i in order], range(len(self.known), len(self.known) + len(runs))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.array([i for e in encoded for i in e], np.uint32)])
+        self.ids = np.concatenate([self.ids, *(ids for _, ids, _ in parts)])
+
+
+def _is_plain(words: pa.Array) -> pa.Array:
+    return pc.and_not(pc.match_substring_regex(words, _PLAIN), pc.match_substring(words, "<|"))
