@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.recurrent import Adam, Trace, gru_gradients, run_gru
+from tessera.llm.sampling import sample_by_label
 from tessera.llm.words import text_bytes, text_slices
 
 STRETCH = 64
 UNITS = 12
+#: Texts of fewer characters say little about how sure the model is of a language.
+SHORT_TEXT = 100
 #: Stands for the bytes missing in the last stretch of a text.
 _PAD = 256
 _TOGETHER = 4096
@@ -105,17 +108,18 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_language_model(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                         label_column: str = "lang", sample: int = 6000) -> LanguageModel | None:
-    """A model of the languages found in a sample of labelled texts; None without any.
+                         label_column: str = "lang", sample: int = 1500) -> LanguageModel | None:
+    """A model of all languages that texts are labelled with; None without any.
 
-    The sample holds at most `sample` texts, those with the smallest hash of their id, and
-    256 characters of each from a place that depends on the id."""
-    text, key = F.col(text_column), F.xxhash64(id_column)
+    It learns from at most `sample` texts of each language, however rare, those with the
+    smallest hash of id and text, and from 256 characters of each at a place that depends on
+    this hash."""
+    text, key = F.col(text_column), F.xxhash64(id_column, text_column)
     place = 1 + F.pmod(key, F.greatest(F.length(text) - 255, F.lit(1)))
-    rows = (labelled.filter(text.isNotNull() & F.col(label_column).isNotNull())
-            .select(key.alias("key"), F.substring(text, place.cast("int"), F.lit(256)).alias("text"),
-                    F.col(label_column).alias("label"))
-            .orderBy("key", "text", "label").limit(sample).collect())
+    rows = sample_by_label(
+        labelled.filter(text.isNotNull() & F.col(label_column).isNotNull())
+        .select(key.alias("key"), F.substring(text, place.cast("int"), F.lit(256)).alias("text"),
+                F.col(label_column).alias("label")), sample)
     languages = sorted({row.label for row in rows})
     if not languages:
         return None
@@ -127,6 +131,16 @@ def train_language_model(labelled: DataFrame, id_column: str = "doc_id", text_co
     return model
 
 
+def least_score(scores: DataFrame, text_column: str = "text", label_column: str = "lang",
+                lost: float = 0.002) -> float:
+    """The score that all but a share `lost` of the texts in known languages reach.
+
+    scores are rows of `predict_language` for texts that the model did not learn from; of
+    these, only labelled texts of at least SHORT_TEXT characters count."""
+    known = scores.filter(F.col(f"doc.{label_column}").isNotNull() & (F.length(f"doc.{text_column}") >= SHORT_TEXT))
+    return known.agg(F.percentile_approx("score", lost, 10_000)).first()[0] or 0.0
+
+
 def predict_language(docs: DataFrame, model: LanguageModel | None, text_column: str = "text") -> DataFrame:
     """One row for each row of docs: (doc, lang_pred, score), doc being the whole input row.
 

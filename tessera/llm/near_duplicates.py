@@ -275,18 +275,34 @@ class _Family:
         return int(levels[best]), codes[: ends[best]]
 
 
-
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of docs without all but one document of each near-duplicate group.
 
-    The document with the smallest id stays. Of rows that repeat an id and a text one stays;
-    rows with a null id all stay."""
-    groups = near_duplicates(docs, id_column, text_column).select(
-        F.col(id_column).alias("_id"), (F.col("component_id") != F.col(id_column)).alias("_copy"))
-    listed = checkpointed(groups.filter("_id is not null").groupBy("_id")
-                          .agg(F.max("_copy").alias("_copy"), F.count("*").alias("_rows"))
-                          .filter("_copy or _rows > 1"))
-    own = F.col(id_column) == F.col("_id")
-    once = docs.join(listed, own, "left_anti")
-    repeated = docs.join(listed.filter("not _copy"), own, "left_semi").dropDuplicates([id_column, text_column])
-    return once.unionByName(repeated)
+    The document with the smallest id stays. Different texts under one id are documents of
+    their own, and rank behind those that have an id to themselves. Of rows that repeat an id and a text one stays; rows with a null id all do."""
+    rows = _one_text_per_id(docs.select(
+        F.struct(*docs.columns).alias("doc"), F.col(id_column).cast("long").alias("id"),
+        F.col(text_column).alias("text")))
+    listed = checkpointed(
+        near_duplicates(rows, "id").filter("id is not null").groupBy("id")
+        .agg(F.max(F.col("component_id") != F.col("id")).alias("copy"), F.count("*").alias("times"))
+        .filter("copy or times > 1"))
+    once = rows.join(listed, "id", "left_anti")
+    repeated = rows.join(listed.filter("not copy"), "id", "left_semi").dropDuplicates(["id"])
+    return once.select("doc.*").unionByName(repeated.select("doc.*"))
+
+
+def _one_text_per_id(rows: DataFrame) -> DataFrame:
+    """The rows (doc, id, text), with new ids above all others where one id has several texts."""
+    keyed = rows.withColumn("key", F.xxhash64("text"))
+    ids = checkpointed(keyed.filter("id is not null").groupBy("id")
+                       .agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                       .filter("low <> high").select("id"))
+    if ids.isEmpty():
+        return rows
+    texts = checkpointed(keyed.join(ids, "id", "left_semi").select("id", "key").distinct())
+    largest = rows.agg(F.max("id")).first()[0]
+    new = texts.withColumn("new", F.lit(largest + 1) + F.monotonically_increasing_id())
+    # Checkpointed, because the search needs the same rows in the same order every time.
+    return checkpointed(keyed.join(new, ["id", "key"], "left")
+                        .select("doc", F.coalesce("new", "id").alias("id"), "text"))

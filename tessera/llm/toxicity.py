@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.recurrent import Adam, Trace, gru_gradients, run_gru
+from tessera.llm.sampling import sample_by_label
 from tessera.llm.words import ranges, text_bytes, text_slices
 
 WINDOW, STRIDE = 32, 16
@@ -181,27 +182,34 @@ class ToxicityModel:
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          label_column: str = "toxic", toxic: int = 2000, clean: int = 4000,
-                         longest: int = 5000) -> ToxicityModel:
+                         longest: int = 5000) -> ToxicityModel | None:
     """Learns from at most `toxic` and `clean` labelled texts, those with the smallest hash of
-    their id; of these, texts of more than `longest` characters are left out."""
-    label = F.col(label_column).cast("int").alias("label")
-    labels = labels.select(F.col(id_column).alias("id"), label).filter("id is not null").distinct()
-    by_hash = lambda value, n: labels.filter(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(n)
-    sample = by_hash(1, toxic).unionByName(by_hash(0, clean))
+    their id; of these, texts of more than `longest` characters are left out. None unless
+    there are texts of both kinds, as nothing tells them apart then."""
+    spark = docs.sparkSession
+    labels = labels.select(F.xxhash64(id_column).alias("key"), F.col(id_column).alias("id"),
+                           F.col(label_column).cast("int").alias("label")).filter("id is not null")
+    chosen = [(row.id, row.label) for kind, n in ((1, toxic), (0, clean))
+              for row in sample_by_label(labels.filter(F.col("label") == kind), n)]
+    sample = spark.createDataFrame(chosen, labels.select("id", "label").schema)
     rows = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
             .filter(F.length("text") <= longest).join(F.broadcast(sample), "id")
             .select("text", "label").orderBy(F.xxhash64("text"), "text", "label").limit(toxic + clean).collect())
+    if {row.label for row in rows} != {0, 1}:
+        return None
     model = ToxicityModel()
-    if rows:
-        slots, bounds = word_features(pa.array([r.text for r in rows], pa.string()))
-        model.train(slots, *windows(bounds), np.array([r.label for r in rows]))
+    slots, bounds = word_features(pa.array([r.text for r in rows], pa.string()))
+    model.train(slots, *windows(bounds), np.array([r.label for r in rows]))
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_column: str = "text") -> DataFrame:
     """One row for each row of docs: (doc, score), doc being the whole input row.
 
-    score is the highest of all windows, 0 for texts that are null or have no word."""
+    score is the highest of all windows, 0 for texts that are null or have no word, and for
+    every text without a model."""
+    if model is None:
+        return docs.select(F.struct(*docs.columns).alias("doc"), F.lit(0.0).alias("score"))
     sent = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_column).alias("text"),
                        F.lit(0.0).alias("score"))

@@ -35,3 +35,13 @@ def test_without_labels(spark):
     assert train_language_model(docs) is None
     assert [r.lang_pred for r in predict_language(docs, None).collect()] == ["und"]
     assert predict_language(docs.limit(0), None).count() == 0
+
+
+def test_rare_languages_are_learnt(spark):
+    """Made-up texts: three in one alphabet among thousands in another."""
+    rnd = random.Random(3)
+    text = lambda letters: " ".join("".join(rnd.choices(letters, k=5)) for _ in range(30))
+    rows = [(k, text("abcdefgh"), "common") for k in range(8000)] + [(-k, text("stuvwxyz"), "rare") for k in range(3)]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=200)
+    new = spark.createDataFrame([(text("stuvwxyz"),), (text("abcdefgh"),)], "text string")
+    assert [r.lang_pred for r in predict_language(new, model).collect()] == ["rare", "common"]

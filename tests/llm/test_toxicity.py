@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.toxicity import score_toxicity, train_toxicity_model
@@ -20,7 +21,8 @@ def test_held_out_quality(spark, root):
     assert score_toxicity(odd.limit(0), model).count() == 0
 
 
-def test_without_labels(spark):
-    docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
-    labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
-    assert score_toxicity(docs, train_toxicity_model(docs, labels)).count() == 1
+@pytest.mark.parametrize("labels", [[(1, None), (None, 1)], [(1, 1), (2, 1)], [(1, 0), (2, 0)]])
+def test_without_labels_of_both_kinds_every_score_is_zero(spark, labels):
+    docs = spark.createDataFrame([(1, "a text"), (2, "more")], "doc_id long, text string")
+    model = train_toxicity_model(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert [r.score for r in score_toxicity(docs, model).collect()] == [0, 0]
