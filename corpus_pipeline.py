@@ -13,21 +13,27 @@ from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import benchmark_hits
 from tessera.llm.jobs import TOKENIZER
-from tessera.llm.language import predict_language, train_language_model
+from tessera.llm.language import SHORT_TEXT, least_score, predict_language, train_language_model
 from tessera.llm.near_duplicates import drop_near_duplicates
 from tessera.llm.packing import pack
 from tessera.llm.personal_data import find_personal_data, redact
-from tessera.session import work_path
+from tessera.session import checkpointed, work_path
 from tessera.sources.tables import read_table
 
-#: A text whose best language is less likely than this is in none of the known languages.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops texts without letters and texts in none of the languages that docs are labelled with."""
-    found = predict_language(docs, train_language_model(docs))
-    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
+    """Drops texts without letters and texts in none of the languages that docs are labelled with.
+
+    The model learns from three quarters of the ids. The labelled texts of the others tell how
+    sure it is of a text in a known language. Without labels all documents stay."""
+    held_out = lambda key: F.pmod(F.xxhash64(key), F.lit(4)) == 0
+    model = train_language_model(docs.filter(~held_out("doc_id")))
+    if model is None:
+        return docs
+    found = checkpointed(predict_language(docs, model))
+    least = least_score(found.filter(held_out("doc.doc_id")))
+    short = F.length("doc.text") < SHORT_TEXT
+    return found.filter((F.col("lang_pred") != "und") & (short | (F.col("score") >= least))).select("doc.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
