@@ -1,8 +1,8 @@
 """Packs tokenised documents into training sequences of a fixed length.
 
-A document is cut into full sequences and one shorter piece. How the shorter pieces share
-sequences is a cutting-stock problem over the histogram of their lengths, in steps of
-`STEP` tokens. Column generation solves its linear program: each new pattern is the most
+A document is cut into full sequences and one shorter piece; very short ones are bundled
+first. How the pieces share sequences is a cutting-stock problem over the histogram of their
+lengths, in steps of `STEP` tokens. Column generation solves its linear program: each new pattern is the most
 valuable filling of one sequence at the current prices, found by dynamic programming. The
 solution is rounded down, what it leaves is packed best-fit, and the pieces of each length
 take the places of the patterns by their rank. Only the histogram reaches the driver.
@@ -25,6 +25,9 @@ from tessera.llm.words import text_slices
 from tessera.session import checkpointed
 
 STEP = 16
+#: Pieces of fewer tokens are packed in bundles of up to twice as many, so that rounding each
+#: one up to whole steps doesn't waste room.
+SHORT = 256
 
 #: The linear program is solved to this share of its optimum.
 GAP = 0.002
@@ -47,15 +50,15 @@ def pack(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_c
     pieces = checkpointed(texts.mapInArrow(
         _cut(tokenizer, sequence_tokens, end_token),
         f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
-        "steps int, task int, place long"))
+        "steps int, task int, place long, inner int"))
 
-    counts = pieces.groupBy("steps", "task").agg(F.count("*").alias("n"))
+    counts = checkpointed(pieces.groupBy("steps", "task").agg((F.max("place") + 1).alias("n")))
     before = Window.partitionBy("steps").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     ranked = (pieces.join(counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))),
                           ["steps", "task"])
               .withColumn("rank", F.col("before") + F.col("place")))
 
-    demand = {row.steps: row.n for row in pieces.groupBy("steps").agg(F.count("*").alias("n")).collect()}
+    demand = {row.steps: row.n for row in counts.groupBy("steps").agg(F.sum("n").alias("n")).collect()}
     places = spark.createDataFrame(
         _places(patterns(demand, sequence_tokens // STEP)),
         "steps int, first long, sequences long, per_sequence long, first_sequence long, slot int")
@@ -64,34 +67,50 @@ def pack(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_c
               .filter((rank >= 0) & (rank < F.col("sequences") * F.col("per_sequence")))
               .withColumn("sequence_id", F.col("first_sequence") + rank % F.col("sequences"))
               .withColumn("slot", F.col("slot") + F.floor(rank / F.col("sequences"))))
-    ahead = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy("sequence_id").orderBy("slot", "inner").rowsBetween(Window.unboundedPreceding, -1)
     return placed.select(
         F.col("id").alias(id_column), "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
         F.coalesce(F.sum("length").over(ahead), F.lit(0)).alias("offset"))
 
 
 def _cut(tokenizer, sequence_tokens: int, end_token: int):
-    """Tokenises documents and cuts them; place numbers a task's pieces of equal steps."""
+    """Tokenises documents and cuts them.
+
+    place numbers a task's pieces of equal steps. The pieces of a bundle have one place, and
+    inner numbers them."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, seen = word_tokenizer(tokenizer.value), TaskContext.get().partitionId(), Counter()
         end = np.array([end_token], np.uint32)
+        bundled = min(2 * SHORT, sequence_tokens)
         for batch in text_slices(batches, "text"):
             ids, bounds = encoder.encode(batch["text"])
-            rows, source = [], []
+            rows, source, bundle = [], [], []
+
+            def place(items: list[list[int]]) -> None:
+                steps = -(-sum(item[1] for item in items) // STEP)
+                for inner, item in enumerate(items):
+                    item += [steps, task, seen[steps], inner]
+                seen[steps] += bool(items)
+
             for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                 own = np.concatenate([ids[a:b], end])
                 for start in range(0, len(own), sequence_tokens):
                     piece = own[start : start + sequence_tokens]
-                    steps = -(-len(piece) // STEP)
-                    rows.append((start, len(piece), zlib.crc32(piece.astype("<u4")), len(own),
-                                 steps, task, seen[steps]))
+                    rows.append([start, len(piece), zlib.crc32(piece.astype("<u4")), len(own)])
                     source.append(k)
-                    seen[steps] += 1
+                    if len(piece) >= min(SHORT, sequence_tokens):
+                        place([rows[-1]])
+                        continue
+                    if sum(item[1] for item in bundle) + len(piece) > bundled:
+                        place(bundle)
+                        bundle = []
+                    bundle.append(rows[-1])
+            place(bundle)
             columns = [pa.array(c) for c in zip(*rows)]
-            kinds = [pa.int64()] * 4 + [pa.int32()] * 2 + [pa.int64()]
+            kinds = [pa.int64()] * 4 + [pa.int32()] * 2 + [pa.int64(), pa.int32()]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].take(pa.array(source)), *(c.cast(k) for c, k in zip(columns, kinds))],
-                names=["id", "start", "length", "ids_crc32", "doc_tokens", "steps", "task", "place"])
+                names=["id", "start", "length", "ids_crc32", "doc_tokens", "steps", "task", "place", "inner"])
     return cut
 
 

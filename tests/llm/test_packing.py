@@ -55,3 +55,11 @@ def test_pieces_hold_every_token_once(spark, root):
 def test_null_ids_repeated_rows_and_no_rows(spark, rows):
     found = pack(spark.createDataFrame(rows, "doc_id long, text string"), TOKENIZER).collect()
     assert Counter(r.doc_id for r in found) == Counter(r[0] for r in rows)
+
+
+def test_short_texts_fill_their_sequences(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "CASE WHEN id % 2 = 0 THEN repeat('a ', 19) END AS text")
+    found = pack(docs, TOKENIZER).collect()
+    tokens = sum(r.length for r in found)
+    assert tokens == 3000 * 20 + 3000
+    assert max(r.sequence_id for r in found) + 1 <= 1.05 * tokens / 2048 + 1
