@@ -105,7 +105,6 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archives all pages and lists the records that the archive holds."""
     location = work_path(spark, "web_archive", unique=True)
-    location = location if "://" in location else f"file://{location}"
     return read_archive(write_archive(read_table(spark, folder, "pages"), location)).drop("payload")
 
 

@@ -131,16 +131,6 @@ def train_language_model(labelled: DataFrame, id_column: str = "doc_id", text_co
     return model
 
 
-def least_score(scores: DataFrame, text_column: str = "text", label_column: str = "lang",
-                lost: float = 0.002) -> float:
-    """The score that all but a share `lost` of the texts in known languages reach.
-
-    scores are rows of `predict_language` for texts that the model did not learn from; of
-    these, only labelled texts of at least SHORT_TEXT characters count."""
-    known = scores.filter(F.col(f"doc.{label_column}").isNotNull() & (F.length(f"doc.{text_column}") >= SHORT_TEXT))
-    return known.agg(F.percentile_approx("score", lost, 10_000)).first()[0] or 0.0
-
-
 def predict_language(docs: DataFrame, model: LanguageModel | None, text_column: str = "text") -> DataFrame:
     """One row for each row of docs: (doc, lang_pred, score), doc being the whole input row.
 
@@ -169,3 +159,14 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, text_column:
                 names=["doc", "lang_pred", "score"])
 
     return rows.mapInArrow(predict, kept)
+
+
+def least_score(labelled: DataFrame, model: LanguageModel, text_column: str = "text", label_column: str = "lang",
+                lost: float = 0.002) -> float:
+    """The score that all but a share `lost` of the texts in known languages reach.
+
+    It is taken over all labelled texts of at least SHORT_TEXT characters, which should be
+    texts that the model did not learn from."""
+    known = labelled.filter(F.col(label_column).isNotNull() & (F.length(text_column) >= SHORT_TEXT))
+    found = predict_language(known.select(text_column), model, text_column)
+    return found.agg(F.percentile_approx("score", lost, 10_000)).first()[0] or 0.0

@@ -1,9 +1,10 @@
 """Writes pages as sharded WARC files and reads them back.
 
-Records are sorted by page over the whole table; each task writes one range to files that
-roll at a compressed size. Headers and digests are made anew from the page alone, so that the
-same table gives the same files. Files get temporary names first. A manifest lists those of
-the tasks that succeeded, and only these are renamed; what lost tasks left is never read.
+Records are sorted by page over the whole table and cut into shards where the hash of a page
+says so, whatever the number of tasks; each shard is written to files that roll at a
+compressed size. Headers and digests are made anew from the page alone. So the same table
+always gives the same files. Files get temporary names first. A manifest lists those of the
+tasks that succeeded, and only these are renamed; it is stored beside them as the last step.
 """
 
 from __future__ import annotations
@@ -13,16 +14,21 @@ import gzip
 import hashlib
 import io
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import checkpointed
 
+#: Where an archive's folder keeps its manifest.
+MANIFEST = "manifest"
+
 _MANIFEST = "temporary string, file string, records long, bytes long"
 _RECORD = ("page_id long, payload_bytes long, payload_digest string, record_type string, "
            "refers_to long, payload binary")
@@ -30,9 +36,9 @@ _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
 def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url",
-                  html_column: str = "html", roll_bytes: int = 64 << 20, least_bytes: int = 0,
-                  date: str = "1970-01-01T00:00:00Z") -> DataFrame:
-    """Writes a record per row to new files in folder; returns the manifest.
+                  html_column: str = "html", roll_bytes: int = 64 << 20, shard_records: int = 4000,
+                  least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+    """Writes a record per row to the new folder; returns the manifest, which it also holds.
 
     Of rows with equal payloads of least_bytes or more, the one with the smallest id is a
     response and the others revisit it. Null html is an empty payload. Rows with a null id
@@ -44,10 +50,40 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
                          .agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     records = rows.withColumn("digest", digest).join(first, "digest", "left").select(
         "id", "url", "payload", F.when(F.col("first") != F.col("id"), F.col("first")).alias("refers_to"))
-    manifest = checkpointed(records.repartitionByRange("id", F.xxhash64("payload"))
-                            .sortWithinPartitions("id", "payload", "url")
-                            .mapInArrow(_write(folder, roll_bytes, date), _MANIFEST))
-    return checkpointed(manifest.mapInArrow(_commit, _MANIFEST))
+    folder = _full_uri(pages.sparkSession, folder)
+    written = checkpointed(records.withColumn("shard", _shard_of(rows, shard_records))
+                           .repartition("shard").sortWithinPartitions("shard", "id", "payload", "url")
+                           .mapInArrow(_write(folder, roll_bytes, date), _MANIFEST))
+    written.mapInArrow(_commit, _MANIFEST).write.parquet(f"{folder}/{MANIFEST}")
+    return read_manifest(pages.sparkSession, folder)
+
+
+def _shard_of(rows: DataFrame, shard_records: int) -> Column:
+    """The number of the shard that holds a record.
+
+    About one page in shard_records begins a shard, chosen by the hash of its id and URL, so
+    only so few of them reach the driver."""
+    place = F.coalesce("id", F.lit(-(2**63))), F.xxhash64("url")
+    begins = F.pmod(F.xxhash64(*place), F.lit(shard_records)) == 0
+    borders = sorted(map(tuple, rows.filter(begins).select(*place).distinct().collect()))
+
+    @F.pandas_udf("int")
+    def shard(ids: pd.Series, urls: pd.Series) -> pd.Series:
+        return pd.Series([bisect_right(borders, at) for at in zip(ids.tolist(), urls.tolist())], dtype="int32")
+
+    return shard(*place)
+
+
+def _full_uri(spark: SparkSession, folder: str) -> str:
+    """The folder with the scheme of its store, the cluster's default one if it names none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return full.replace("file:/", "file:///", 1) if not full.startswith("file://") else full
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of the complete archive in folder."""
+    return spark.read.schema(_MANIFEST).parquet(f"{folder}/{MANIFEST}")
 
 
 def read_archive(manifest: DataFrame) -> DataFrame:
@@ -79,11 +115,16 @@ def _write(folder: str, roll_bytes: int, date: str):
         task = TaskContext.get()
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
-        out, listed = None, []
+        out, listed, shard, rolled = None, [], None, 0
         for batch in batches:
-            for k in range(batch.num_rows):
+            for k, own in enumerate(batch["shard"].to_pylist()):
+                if own != shard:
+                    if out is not None:
+                        out.close()
+                    out, shard, rolled = None, own, 0
                 if out is None:
-                    file = f"pages-{task.partitionId():06d}-{len(listed):05d}.warc.gz"
+                    file = f"pages-{shard:06d}-{rolled:05d}.warc.gz"
+                    rolled += 1
                     listed.append({"temporary": f"{folder}/.{file}.{task.taskAttemptId()}",
                                    "file": f"{folder}/{file}", "records": 0, "bytes": 0})
                     out = store.open_output_stream(f"{path}/.{file}.{task.taskAttemptId()}", compression=None)
