@@ -17,7 +17,7 @@ from tessera.llm.language import SHORT_TEXT, least_score, predict_language, trai
 from tessera.llm.near_duplicates import drop_near_duplicates
 from tessera.llm.packing import pack
 from tessera.llm.personal_data import find_personal_data, redact
-from tessera.session import checkpointed, work_path
+from tessera.session import work_path
 from tessera.sources.tables import read_table
 
 
@@ -26,14 +26,13 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     The model learns from three quarters of the ids. The labelled texts of the others tell how
     sure it is of a text in a known language. Without labels all documents stay."""
-    held_out = lambda key: F.pmod(F.xxhash64(key), F.lit(4)) == 0
-    model = train_language_model(docs.filter(~held_out("doc_id")))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    model = train_language_model(docs.filter(~held_out))
     if model is None:
         return docs
-    found = checkpointed(predict_language(docs, model))
-    least = least_score(found.filter(held_out("doc.doc_id")))
-    short = F.length("doc.text") < SHORT_TEXT
-    return found.filter((F.col("lang_pred") != "und") & (short | (F.col("score") >= least))).select("doc.*")
+    sure = F.col("score") >= least_score(docs.filter(held_out), model)
+    found = predict_language(docs, model).filter(F.col("lang_pred") != "und")
+    return found.filter(sure | (F.length("doc.text") < SHORT_TEXT)).select("doc.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
