@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,17 +137,22 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, text_column:
 
     score is the mean probability of the predicted language over the text. Texts that are
     null or have no letter get 'und' and the score 0, as does every text without a model."""
-    rows = docs.select(F.struct(*docs.columns).alias("doc"),
-                       F.when(F.col(text_column).rlike(r"\p{L}"), F.col(text_column)).alias("text"),
-                       F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     if model is None:
-        return rows.drop("text")
+        return rows
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    kept = rows.drop("text").schema
+    letters = F.coalesce(F.col(f"doc.`{text_column}`").rlike(r"\p{L}"), F.lit(False))
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Taken from the row itself, so that no text is sent twice.
+        for batch in batches:
+            text = pc.struct_field(batch["doc"], text_column)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc"], pc.if_else(batch["letters"], text, None)], names=["doc", "text"])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(texts(batches), "text"):
             parts, owner = stretches(batch["text"])
             total = np.zeros((batch.num_rows, len(model.languages)))
             np.add.at(total, owner, model.probabilities(parts))
@@ -158,7 +164,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, text_column:
                 [batch["doc"], pa.array(names, pa.string()), pa.array(np.minimum(score, 1.0))],
                 names=["doc", "lang_pred", "score"])
 
-    return rows.mapInArrow(predict, kept)
+    return rows.select("doc", letters.alias("letters")).mapInArrow(predict, rows.schema)
 
 
 def least_score(labelled: DataFrame, model: LanguageModel, text_column: str = "text", label_column: str = "lang",

@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 
 from tessera.llm.words import ranges
 
-#: Distinct runs of letters, digits or other characters remembered by a task.
-CACHED_RUNS = 1_000_000
+#: Distinct runs of letters, digits or other characters remembered by a Python worker, which
+#: keeps them (about 200 bytes each) while it works for other stages.
+CACHED_RUNS = 250_000
 
 # Words of these characters, without "<|", are cut by the tokenizer into runs of letters,
 # single digits and runs of other characters, whatever their case.
