@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import bounded_broadcast
 from tessera.session import checkpointed
 
 #: Where an archive's folder keeps its manifest.
@@ -36,7 +37,7 @@ _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
 def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url",
-                  html_column: str = "html", roll_bytes: int = 64 << 20, shard_records: int = 4000,
+                  html_column: str = "html", roll_bytes: int = 64 << 20, shard_records: int = 2000,
                   least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Writes a record per row to the new folder; returns the manifest, which it also holds.
 
@@ -48,7 +49,7 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
     digest = F.sha1("payload")
     first = checkpointed(rows.filter(F.length("payload") >= least_bytes).groupBy(digest.alias("digest"))
                          .agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    records = rows.withColumn("digest", digest).join(first, "digest", "left").select(
+    records = rows.withColumn("digest", digest).join(bounded_broadcast(first), "digest", "left").select(
         "id", "url", "payload", F.when(F.col("first") != F.col("id"), F.col("first")).alias("refers_to"))
     folder = _full_uri(pages.sparkSession, folder)
     written = checkpointed(records.withColumn("shard", _shard_of(rows, shard_records))
@@ -88,7 +89,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_archive(manifest: DataFrame) -> DataFrame:
     """One row per record of the files that a manifest lists; revisits have no payload."""
-    return manifest.repartition("file").mapInArrow(_read, _RECORD)
+    # A fixed number of tasks, as the few bytes of the manifest would otherwise go to one.
+    tasks = min(max(manifest.count(), 1), 100_000)
+    return manifest.repartition(tasks, "file").mapInArrow(_read, _RECORD)
 
 
 def _record(row: dict, date: str) -> bytes:
