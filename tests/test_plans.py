@@ -33,8 +33,15 @@ def unpartitioned_windows(df) -> list[str]:
     return [n.toString() for n in nodes(plan) if n.nodeName() == "Window" and n.partitionSpec().isEmpty()]
 
 
-@pytest.mark.parametrize("name", ["metric_tiles", "type_metric_tiles", "box_stats", "iqr_outliers",
-                                  "quartile_breaks_by_type", "box_stats_by_account"])
+@pytest.mark.parametrize("name", ["metric_tiles", "type_metric_tiles", "iqr_outliers"])
+def test_ranked_rows_are_not_shuffled_again(spark, root, name):
+    """Their ranks come from sorted partitions, so no window and no exchange follow."""
+    df = getattr(jobs, name)(spark, f"{root}/sf0.001")
+    names = [n.nodeName() for n in nodes(df._jdf.queryExecution().executedPlan())]
+    assert "BroadcastHashJoin" in names and not {"Window", "Exchange"} & set(names)
+
+
+@pytest.mark.parametrize("name", ["box_stats", "quartile_breaks_by_type", "box_stats_by_account"])
 def test_windows_are_partitioned(spark, root, name):
     df = getattr(jobs, name)(spark, f"{root}/sf0.001")
     assert "Window" in plan_of(df)
