@@ -1,10 +1,13 @@
-"""Finds passages that occur in several places of a corpus, by hashes of their windows.
+"""Finds passages that occur in several places of a corpus, by a sparse suffix array.
 
-Places whose next `GRAM` words hash lowest among `SPREAD` neighbouring places are minimisers.
-Equal passages have equal minimisers: each window of 50 words has one that at least `AHEAD`
-of its words follow. Windows whose minimiser is followed by `AHEAD` words that occur once are
-dropped; the others are sorted over the whole corpus by their hash, so that equal windows are
-neighbours, however many others share a part of them.
+Only suffixes at minimisers are kept: places whose next `GRAM` words hash lowest among
+`SPREAD` neighbouring places. Equal passages have equal minimisers: each window of 50 words
+has one that at least `AHEAD` of its words follow. Suffixes whose next `AHEAD` words occur
+once are dropped; the others are sorted over the whole corpus, and neighbours are extended to
+the right and to the left for as long as they agree.
+
+Where many texts share a shorter passage, such as a notice, its suffixes can stand between two
+that agree further to the left. Only there are the windows before the suffix looked up by hash.
 """
 
 from __future__ import annotations
@@ -16,37 +19,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import combine, split_words, text_slices
+from tessera.llm.words import combine, mix, ranges, split_words, text_slices
 from tessera.session import checkpointed
 
 GRAM, SPREAD, AHEAD = 8, 32, 19
 
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       words: int = 50) -> DataFrame:
     """(id, n_repeated_words, passages, other_ids) of the documents that share a passage.
 
     passages are the (start, end) word positions, merged, of runs of `words` words or more
     (50 at least) that occur elsewhere too; other_ids name documents that were found to have
-    them, not all. Words are compared without regard to A-Z case. Null texts, rows with a
-    null id and documents without such a passage give no row. Rows that repeat an id are
-    taken as one document."""
+    them, not all. Words are compared by 32-bit hashes, without regard to A-Z case. Null
+    texts, rows with a null id and documents without such a passage give no row. Rows that
+    repeat an id are taken as one document, and a row that repeats another one adds nothing."""
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter(
         "id is not null and text is not null")
-    suffixes = texts.mapInArrow(_minimisers, "key long, id long, place int")
-    repeated = suffixes.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    places = checkpointed(suffixes.join(repeated, "key", "left_semi")
+    starts = texts.mapInArrow(_minimisers, "key long, id long, place int")
+    # Written first: Spark splits a hot key of a join only where both sides come as they are.
+    repeated = checkpointed(starts.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"))
+    places = checkpointed(starts.join(repeated, "key", "left_semi")
                           .groupBy("id").agg(F.collect_set("place").alias("places")))
-    windows = texts.join(places, "id").mapInArrow(_windows(words), "key long, hash long, id long, start int")
-    order = ["key", "hash", "id", "start"]
-    found = "id long, start int, end int, before long, after long, key long, hash long"
-    compared = checkpointed(windows.repartitionByRange(*order).sortWithinPartitions(*order)
-                            .mapInArrow(_equal_neighbours(words, True), found))
-    # The first and last window of each partition meet those of the next one here.
-    edges = (compared.filter("end is null").select(*order)
-             .coalesce(1).sortWithinPartitions(*order).mapInArrow(_equal_neighbours(words, False), found))
-    matches = compared.filter("end is not null").unionByName(edges).groupBy("id").agg(
+    suffixes = texts.join(places, "id").mapInArrow(
+        _suffixes(words), "ahead binary, id long, place int, behind binary, least int")
+    order = ["ahead", "id", "place"]
+    found = "id long, start int, end int, other long, hash long, ahead binary, place int, behind binary, least int"
+    compared = checkpointed(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+                            .mapInArrow(_neighbours(words, True), found))
+    # The first and last suffix of each partition meet those of the next one here.
+    edges = (compared.filter("ahead is not null").select(suffixes.columns)
+             .coalesce(1).sortWithinPartitions(*order).mapInArrow(_neighbours(words, False), found))
+    compared = compared.filter("ahead is null").unionByName(edges)
+    windows = compared.filter("hash is not null").select("hash", F.struct("id", "start").alias("at"))
+    equal = checkpointed(windows.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+                         .filter("first <> last"))
+    hidden = windows.join(equal, "hash").select(
+        "at.id", "at.start", (F.col("at.start") + words).alias("end"),
+        F.when(F.col("at") == F.col("first"), F.col("last.id")).otherwise(F.col("first.id")).alias("other"))
+    matches = compared.filter("hash is null").select(hidden.columns).unionByName(hidden).groupBy("id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.array_union(F.collect_set("before"), F.collect_set("after")).alias("other_ids"))
+        F.collect_set("other").alias("other_ids"))
     none = F.array().cast("array<struct<start:int,end:int>>")
     last = lambda done: F.element_at(done, -1)
     merged = F.aggregate("spans", none, lambda done, span: F.when(
@@ -80,73 +93,101 @@ def _minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(place.astype(np.int32))], names=["key", "id", "place"])
 
 
-def _windows(words: int):
-    """Hashes of the runs of `words` words whose minimiser is among the places of their text."""
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One binary value per length, of so many of the 4-byte values."""
+    offsets = np.append(0, np.cumsum(lengths * 4)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _suffixes(words: int):
+    """The hashes of the words after and, backwards, before each place that is among the
+    places of its text: as far as the windows reach whose minimiser it is. The first of these
+    begins as many words before the place as `behind` has, the last one `least` words."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             found = split_words(batch["text"])
-            grams, keys, whole = (combine(found.hashes, size) for size in (GRAM, AHEAD, words))
-            starts, lowest = [], []
+            grams, short = combine(found.hashes, GRAM), np.maximum(found.hashes >> np.uint64(32), 1).astype(np.uint32)
+            rows = [np.zeros((5, 0), np.int64)]
             for k, (a, b) in enumerate(zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist())):
-                low = _lowest(grams, a, b)[: max(0, b - a - words + 1)]
-                wanted = np.zeros(b - a + 1, bool)
-                places = batch["places"][k].values.to_numpy()
-                wanted[places[places < b - a]] = True
-                starts.append(np.flatnonzero(wanted[low]))
-                lowest.append(low[starts[-1]])
-            owner = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
-            start, low, begin = np.concatenate(starts), np.concatenate(lowest), found.bounds[owner]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(keys[begin + low].view(np.int64)), pa.array(whole[begin + start].view(np.int64)),
-                batch["id"].take(pa.array(owner)), pa.array(start.astype(np.int32))],
-                names=["key", "hash", "id", "start"])
-    return hashed
-
-
-def _equal_neighbours(words: int, edges: bool):
-    """Runs of sorted windows that equal a neighbour, with the ids before and after them; with
-    edges, also the first and last window, which have no end."""
-    names = ["id", "start", "end", "before", "after", "key", "hash"]
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+                place, first, n = np.unique(_lowest(grams, a, b), return_index=True, return_counts=True)
+                wanted = np.isin(place, batch["places"][k].values.to_numpy())
+                least = place - first - n + 1
+                size = np.minimum(words - least, b - a - place)
+                rows.append(np.stack([np.full(len(place), k), place, place - first, least, size])[:, wanted])
+            owner, place, most, least, size = np.concatenate(rows, axis=1)
+            at = found.bounds[owner] + place
+            back = np.repeat(at - 1, most) - ranges(np.zeros_like(most), most)
+            yield pa.RecordBatch.from_arrays(
+                [_binary(short[ranges(at, size)], size), batch["id"].take(pa.array(owner)),
+                 pa.array(place.astype(np.int32)), _binary(short[back], most), pa.array(least.astype(np.int32))],
+                names=["ahead", "id", "place", "behind", "least"])
+    return cut
+
+
+def _matrix(values: pa.Array, width: int) -> np.ndarray:
+    """The 4-byte values of each binary value in a row, filled up with 0."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1] // 4
+    rows = np.zeros((len(values), width), np.uint32)
+    if offsets[-1] > offsets[0]:
+        rows[np.arange(width) < np.diff(offsets)[:, None]] = np.frombuffer(data, np.uint32)[offsets[0] : offsets[-1]]
+    return rows
+
+
+def _common(rows: np.ndarray) -> np.ndarray:
+    """How many words each row has in common with the next, from the first on."""
+    differ = np.ones((len(rows) - 1, rows.shape[1] + 1), bool)
+    differ[:, :-1] = (rows[1:] != rows[:-1]) | (rows[1:] == 0)
+    return differ.argmax(axis=1)
+
+
+def _neighbours(words: int, edges: bool):
+    """Passages of `words` words or more that neighbouring suffixes share: id, start, end and
+    the other's id. Also the id, start and hash of each window that a neighbour may hide, and
+    with edges the first and last suffix."""
+    names = ["id", "start", "end", "other", "hash", "ahead", "place", "behind", "least"]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.int32()]
 
     def pack(**columns) -> pa.RecordBatch:
-        size = len(columns["id"])
+        arrays = {n: c if isinstance(c, pa.Array) else pa.array(c) for n, c in columns.items()}
         return pa.RecordBatch.from_arrays(
-            [pa.array(columns[n], k) if n in columns else pa.nulls(size, k) for n, k in zip(names, kinds)], names=names)
+            [arrays[n].cast(k) if n in arrays else pa.nulls(len(arrays["id"]), k) for n, k in zip(names, kinds)], names=names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, several = None, False
+        last = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = {n: batch[n].to_numpy() for n in ("key", "hash", "id", "start")}
             if last is None and edges:
-                yield pack(**{n: v[:1] for n, v in rows.items()})
-            several = several or last is not None or batch.num_rows > 1
-            if last:
-                rows = {n: np.concatenate([last[n], v]) for n, v in rows.items()}
-            last = {n: v[-1:] for n, v in rows.items()}
-            yield pack(**_runs(rows, words))
-        if several and edges:
-            yield pack(**last)
+                yield pack(**{n: batch[n] for n in batch.schema.names if n in names}).slice(0, 1)
+            rows = batch if last is None else pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+            last = batch.slice(batch.num_rows - 1)
+            id_, place, least = (rows[n].to_numpy() for n in ("id", "place", "least"))
+            ahead, behind = _matrix(rows["ahead"], words), _matrix(rows["behind"], SPREAD - 1)
+            right, left = _common(ahead), _common(behind)
+            other = (id_[1:] != id_[:-1]) | (place[1:] != place[:-1])
+            k = np.flatnonzero(other & (right + left >= words))
+            one, two = np.append(k, k + 1), np.append(k + 1, k)
+            yield pack(id=id_[one], start=place[one] - np.tile(left[k], 2), end=place[one] + np.tile(right[k], 2), other=id_[two])
+            # Beyond a neighbour that agrees to the right but not to the left, another may agree.
+            hidden, start = np.full(len(id_), SPREAD), np.where(other, np.maximum(left + 1, words - right), SPREAD)
+            hidden[1:] = start
+            hidden[:-1] = np.minimum(hidden[:-1], start)
+            hidden, most = np.maximum(hidden, least), (behind > 0).sum(axis=1)
+            for size in range(1, SPREAD):
+                k = np.flatnonzero((hidden <= size) & (size <= most))
+                whole = np.concatenate([behind[k, :size][:, ::-1], ahead[k, : words - size]], axis=1)
+                k, whole = k[whole[:, -1] > 0], whole[whole[:, -1] > 0]
+                if len(k):
+                    yield pack(id=id_[k], start=place[k] - size, hash=_hashes(whole))
+        if last is not None and edges:
+            yield pack(**{n: last[n] for n in last.schema.names})
     return compare
 
 
-def _runs(rows: dict[str, np.ndarray], words: int) -> dict[str, np.ndarray]:
-    """Joins windows that follow one another in a text and equal windows of the same texts."""
-    ids, start = rows["id"], rows["start"]
-    same = (rows["key"][1:] == rows["key"][:-1]) & (rows["hash"][1:] == rows["hash"][:-1])
-    left, right = np.append(False, same), np.append(same, False)
-    before = np.where(left, np.roll(ids, 1), np.roll(ids, -1))
-    after = np.where(right, np.roll(ids, -1), np.roll(ids, 1))
-    found = np.flatnonzero(left | right)
-    found = found[np.lexsort((start[found], after[found], before[found], ids[found]))]
-    ids, start, before, after = ids[found], start[found], before[found], after[found]
-    new = np.ones(len(found), bool)
-    new[1:] = (np.diff(start) > 1) | (np.diff(start) < 0)
-    for column in (ids, before, after):
-        new[1:] |= column[1:] != column[:-1]
-    first = np.flatnonzero(new)
-    final = np.append(first[1:], len(found))[: len(first)] - 1
-    return {"id": ids[first], "start": start[first], "end": start[final] + words,
-            "before": before[first], "after": after[first]}
+def _hashes(rows: np.ndarray) -> np.ndarray:
+    """A hash of each row's values and their order."""
+    total = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        total = mix(total + column)
+    return total.view(np.int64)
