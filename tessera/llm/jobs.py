@@ -97,8 +97,8 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of unigram pieces."""
-    vocabulary = piece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
-    found = count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    vocabulary, by_bytes = piece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    found = count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary, by_bytes)
     return found.select("doc.doc_id", "n_tokens")
 
 
