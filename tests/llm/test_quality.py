@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from tessera.llm.quality import judge_quality
+from tessera.llm.quality import judge_quality, without_frequent_lines
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -42,3 +42,17 @@ def test_frequent_lines_deplete_documents(spark):
     assert {r.doc_id for r in found if r.kept} == {*range(8), 20} and len(found) == len(rows)
     assert {r.doc_id: r.n_removed_words for r in found} == {k: 60 * (k not in (0, 20)) for k in [*range(12), 20]}
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_lines_are_counted_by_document_and_removed(spark):
+    """Made-up pages: many rows of one document make no line frequent."""
+    notice = " ".join(f"notice{j}" for j in range(60))
+    rows = [(1, f"{notice}\nrow {k}", "a", "x") for k in range(60)] + [(2, notice, "a", "x"), (None, None, "a", "x")]
+    rows += [(k, f"own {k}\n Common Line\n\nlast", "b", "x") for k in range(10, 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, places string")
+    found = judge_quality(docs, most_documents=5).collect()
+    assert all(r.n_removed_words == 0 for r in found if r.doc_id in (1, 2, 10, None)) and len(found) == len(rows)
+    clean = without_frequent_lines(docs, most_documents=5)
+    assert clean.columns == docs.columns
+    expected = [(i, f"own {i}\n" if i and i > 10 else t, h, x) for i, t, h, x in rows]
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(expected, key=str)
