@@ -15,6 +15,7 @@ All work is done by Spark's own functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,33 +35,52 @@ _EMAIL = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_TERM = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]{3,40}+(?![\p{L}\p{N}])"
+_TERM = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]++"
 
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+_BEGINS = "array<struct<at:int,steps:array<struct<gap:int,length:int,match:string>>>>"
+_BLOCK = 128
 
 
-def _spans(text: Column, pattern: str, kind: int, valid=None) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _spans(text: Column, pattern: str, kind: int, valid: Callable[[Column], Column] | None = None) -> Column:
     """Spans of all matches, in code points: a match begins after the gaps and matches
-    before it."""
-    step = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-                        F.split(text, pattern, -1).alias("gap"))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
-
-    # Only valid matches are added, as each addition copies the spans before it.
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        pair["match"].alias("value"))
-        found = F.concat(done["found"], F.array(span))
+    before it.
+
+    Adding to an array copies it, so matches are handled in blocks of `_BLOCK`: first each
+    block's begin is found, then the spans in it."""
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    steps = F.transform(F.arrays_zip(matches.alias("match"), F.split(text, pattern, -1).alias("gap")), lambda step: F.struct(
+        F.length(step["gap"]).alias("gap"), F.length(step["match"]).alias("length"), step["match"].alias("match")))
+
+    def add(done: Column, step: Column) -> Column:
+        start = done["at"] + step["gap"]
+        end = start + step["length"]
+        found = F.concat(done["found"], F.array(F.struct(
+            start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), step["match"].alias("value"))))
         if valid:
-            found = F.when(valid(pair["match"]), found).otherwise(done["found"])
+            found = F.when(valid(step["match"]), found).otherwise(done["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    # The last gap has no match.
-    pairs = F.slice(step, F.lit(1), F.size(step) - 1)
-    found = F.aggregate(pairs, state, add, lambda done: done["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
+    def begin(done: Column, block: Column) -> Column:
+        size = F.aggregate(block, F.lit(0), lambda sum_, step: sum_ + step["gap"] + step["length"])
+        return F.struct((done["at"] + size).alias("at"),
+                        F.concat(done["begins"], F.array(F.struct(done["at"].alias("at"), block.alias("steps")))).alias("begins"))
+
+    def in_blocks(steps: Column) -> Column:
+        # The last gap has no match.
+        blocks = F.transform(F.sequence(F.lit(1), F.size(steps) - 1, F.lit(_BLOCK)),
+                             lambda k: F.slice(steps, k, F.least(F.lit(_BLOCK), F.size(steps) - k)))
+        none = F.struct(F.lit(0).alias("at"), F.array().cast(_BEGINS).alias("begins"))
+        return F.flatten(F.transform(F.aggregate(blocks, none, begin, lambda done: done["begins"]), lambda block: F.aggregate(
+            block["steps"], F.struct(block["at"].alias("at"), F.array().cast(_SPANS).alias("found")), add,
+            lambda done: done["found"])))
+
+    return F.when(text.rlike(pattern), _once(steps, in_blocks)).otherwise(F.array().cast(_SPANS))
 
 
 def _digits(value: Column) -> Column:
@@ -83,7 +103,8 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", generalise: f
     spans are (start, kind, end, value) by start; kind indexes KINDS, where 'term' is to be
     generalised and 'reveal' removed. Positions count code points, end is exclusive. A term
     needs `texts` different texts that have it near the same entity, or near entities of the
-    same kind, so that a single text and its copies lose no words. Labels that stand almost
+    same kind, so that a single text and its copies lose no words. Terms are runs of two or more
+    letters and digits that begin with a letter. Labels that stand almost
     only beside entities count as revealing too. Null texts are empty and have no spans."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts_only = docs.select(text.alias("text"))

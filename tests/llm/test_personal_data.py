@@ -1,9 +1,10 @@
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
-from tessera.llm.personal_data import KINDS, find_personal_data, redact
+from tessera.llm.personal_data import KINDS, entity_spans, find_personal_data, redact
 
 
 def luhn(digits):
@@ -90,5 +91,30 @@ def test_revealing_terms_go_wherever_they_stand(spark):
         assert "zorblatt" not in row.clean.lower()
 
 
+def test_short_names_reveal_too(spark):
+    """Made-up notes: names of two and three characters stand only beside one address each."""
+    rnd = random.Random(9)
+    filler = [f"filler{chr(97 + k)}" for k in range(26)]
+    texts = [" ".join(rnd.choices(filler, k=40)) for _ in range(2000)]
+    texts += [" ".join([*rnd.choices(filler, k=20), f"{name} {k}@example.org", *rnd.choices(filler, k=20)])
+              for k, name in enumerate(["Ann", "王芳"]) for _ in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc.doc_id: [s.value for s in r.spans if s.kind >= 4] for r in find_personal_data(docs).collect()}
+    assert all(terms == ([] if k < 2000 else ["Ann"] if k < 2006 else ["王芳"]) for k, terms in found.items())
+
+
+def test_many_entities_take_time_in_proportion(spark):
+    """Made-up addresses: twice as many in one text take about twice as long."""
+    def seconds(n):
+        text = " ".join(f"user{k}@example.org" for k in range(n))
+        docs = spark.createDataFrame([(text,)], "text string").select(F.size(entity_spans(F.col("text"))).alias("n"))
+        begin = time.perf_counter()
+        assert docs.first().n == n
+        return time.perf_counter() - begin
+
+    seconds(8000)
+    assert min(seconds(32000) for _ in range(2)) < 8 * min(seconds(8000) for _ in range(2)) + 0.5
+
+
 def test_no_rows(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
