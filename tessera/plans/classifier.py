@@ -47,9 +47,11 @@ LEARNING_RATE = 0.3
 MAX_DEPTH = 6
 MAX_BINS = 256
 SEED = 42
-# Bytes of cached training rows per partition; small training sets use few partitions,
-# because every boosting round runs several jobs with one task per partition.
+# Least and most bytes of cached training rows per partition. Every boosting round runs several
+# jobs with one task per partition. So small training sets use few partitions, and larger ones
+# one for each core until these become too large.
 TRAIN_PARTITION_BYTES = 4 * 1024 * 1024
+MAX_TRAIN_PARTITION_BYTES = 128 * 1024 * 1024
 
 
 class ModelNotFound(FileNotFoundError):
@@ -168,6 +170,12 @@ def _feature_means(df: DataFrame, features: Sequence[str], scaled: Sequence[str]
     return {f: row[f"m{i}"] for i, f in enumerate(features)}
 
 
+def training_partitions(n_bytes: int, cores: int) -> int:
+    """Into how many partitions of equal size the training rows are dealt."""
+    least, most = (max(1, math.ceil(n_bytes / size)) for size in (MAX_TRAIN_PARTITION_BYTES, TRAIN_PARTITION_BYTES))
+    return max(least, min(most, cores))
+
+
 def fit_classifier(split: DataFrame, features: Sequence[str] = FEATURES,
                    scaled: Sequence[str] = SCALED, label: str = LABEL,
                    rounds: int = ROUNDS, learning_rate: float = LEARNING_RATE,
@@ -189,13 +197,11 @@ def fit_classifier(split: DataFrame, features: Sequence[str] = FEATURES,
                         maxIter=rounds, stepSize=learning_rate, maxDepth=max_depth,
                         maxBins=max_bins, seed=seed, checkpointInterval=10)
     prepared = Pipeline(stages=[scaler, missing, assembler]).fit(train)
-    train_features = prepared.transform(train).select(label, "features")
-    n_train = train.count()
     row_bytes = 8 * (len(inputs) + 2)
-    parts = max(1, math.ceil(n_train * row_bytes / TRAIN_PARTITION_BYTES))
-    if parts < train_features.rdd.getNumPartitions():
-        train_features = train_features.coalesce(parts)
-    train_features = train_features.persist()
+    parts = training_partitions(train.count() * row_bytes, train.sparkSession.sparkContext.defaultParallelism)
+    # Samples stored in id order have no training rows in their last files, so they are dealt anew.
+    dealt = train.coalesce(1) if parts == 1 else train.repartition(parts)
+    train_features = prepared.transform(dealt).select(label, "features").persist()
     try:
         trees = gbt.fit(train_features)
     finally:

@@ -77,17 +77,21 @@ def score_request_batch(requests: DataFrame, model: PipelineModel,
 def prediction_responses(requests: DataFrame, predictions: DataFrame) -> DataFrame:
     """The JSON response of each valid request: ``{"predictions": [...]}`` in record order.
 
-    A request's predictions are gathered in one place, bounded by its own record count.
+    ``predictions`` holds one row per record of every valid request, as ``score_request_batch``
+    returns them. So a request with predictions is valid, and only the payloads of the others
+    are parsed here, to tell empty arrays from unusable payloads. A request's predictions are
+    gathered in one place, bounded by its own record count.
     """
-    valid = checked_requests(requests).filter(F.col("reason").isNull()) \
-        .select(REQUEST_ID, F.size("_records").cast("int").alias("n_records"))
     per_request = predictions.groupBy(REQUEST_ID).agg(
         F.sort_array(F.collect_list(F.struct("record_index", "prediction"))).alias("_p"))
-    joined = valid.join(per_request, REQUEST_ID, "left")
+    scored = F.col("_p").isNotNull()
+    joined = distinct_requests(requests).join(per_request, REQUEST_ID, "left") \
+        .withColumn("payload", F.when(~scored, F.col("payload")))
+    valid = checked_requests(joined, dedupe=False).filter(scored | F.col("reason").isNull())
     preds = F.coalesce(F.transform("_p", lambda x: x["prediction"]),
                        F.array().cast("array<bigint>"))
-    return joined.select(REQUEST_ID, "n_records",
-                         F.to_json(F.struct(preds.alias("predictions"))).alias("response"))
+    return valid.select(REQUEST_ID, F.when(scored, F.size("_p")).otherwise(F.size("_records")).cast("int").alias("n_records"),
+                        F.to_json(F.struct(preds.alias("predictions"))).alias("response"))
 
 
 # A first delivery later than this after sending counts as late.

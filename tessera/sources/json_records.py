@@ -21,7 +21,7 @@ NOT_ARRAY = "not_array"
 BAD_RECORD = "bad_record"
 
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
-_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+_NUMBER_OR_NULL_TYPE = r"^(VOID|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
 def _path(field: str) -> str:
@@ -39,8 +39,8 @@ def record_is_valid(element: Column, key: str, values: Sequence[str]) -> Column:
     ok = ok & F.coalesce(_type_of(element, key).rlike(_INTEGER_TYPE), F.lit(False))
     ok = ok & F.try_variant_get(element, _path(key), "bigint").isNotNull()
     for f in values:
-        t = _type_of(element, f)
-        ok = ok & (t.isNull() | (t == "VOID") | t.rlike(_NUMBER_TYPE))
+        # The type stands here once: inside a lambda each mention of it is computed again.
+        ok = ok & F.coalesce(_type_of(element, f).rlike(_NUMBER_OR_NULL_TYPE), F.lit(True))
     return F.coalesce(ok, F.lit(False))
 
 

@@ -119,3 +119,8 @@ def test_shortened_model_and_reports_agree_with_the_curve(spark, scratch):
     importance = model_checks.feature_importance(model, split).collect()
     assert {r.feature for r in importance} == set(clf.FEATURES)
     assert all(math.isclose(r.base_logloss, curve["valid", 4].logloss) for r in importance)
+
+
+def test_training_rows_use_every_core():
+    megabyte = 1024 * 1024
+    assert [clf.training_partitions(n * megabyte, cores=12) for n in (0, 4, 20, 400, 2560)] == [1, 1, 5, 12, 20]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import classifier as clf
 from tessera.plans import requests as rq
-from tessera.sources.json_records import encode_record_batches
+from tessera.sources.json_records import encode_record_batches, record_is_valid
 from tessera.sources.tables import read_table
 
 
@@ -93,3 +93,18 @@ def test_responses_follow_record_order(spark):
     got = {r["request_id"]: (r["n_records"], json.loads(r["response"]))
            for r in rq.prediction_responses(requests, predictions).collect()}
     assert got == {1: (2, {"predictions": [1, 0]}), 2: (0, {"predictions": []})}
+
+
+def test_responses_parse_only_payloads_without_predictions(spark):
+    # Made-up requests: the payload of the first is no longer stored, the others were not scored.
+    requests = spark.createDataFrame(
+        [(1, None), (2, "[]"), (3, None), (None, '[{"sample_id": 5}]')], "request_id long, payload string") \
+        .withColumn("received_at", F.current_timestamp().cast("timestamp_ntz"))
+    predictions = spark.createDataFrame([(1, 0, 6, 1)],
+                                        "request_id long, record_index int, sample_id long, prediction long")
+    got = {tuple(r) for r in rq.prediction_responses(requests, predictions).collect()}
+    assert got == {(1, 1, '{"predictions":[1]}'), (2, 0, '{"predictions":[]}'), (None, 1, '{"predictions":[]}')}
+
+
+def test_each_field_of_a_record_is_looked_up_once(spark):
+    assert str(record_is_valid(F.col("record"), "id", ["x1", "x2"])).count("x1") == 1
