@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions import is_missing
 from tessera.plans.classifier import FEATURES, LABEL, binary_metrics, score
 from tessera.plans.requests import REQUEST_ID, checked_requests
+from tessera.session import shuffle_partitions
 from tessera.sources.json_records import explode_records
 
 THRESHOLDS = range(5, 100, 5)
@@ -35,7 +36,9 @@ def feature_importance(model: PipelineModel, split: DataFrame) -> DataFrame:
     """What the validation log loss gains when a feature is set to its training mean in every row."""
     means = split.filter("split = 'train'").agg(
         *[F.avg(F.when(~is_missing(f), F.col(f))).alias(f) for f in FEATURES]).first()  # one row
-    versions = split.filter("split = 'valid'").withColumn(
+    # Samples stored in id order have all validation rows in their last files.
+    valid = split.filter("split = 'valid'").repartition(shuffle_partitions(split.sparkSession))
+    versions = valid.withColumn(
         "feature", F.explode(F.array(F.lit("none"), *[F.lit(f) for f in FEATURES])))
     neutral = versions.select("feature", LABEL, *[
         F.when(F.col("feature") == f, F.lit(means[f]).cast("double")).otherwise(F.col(f)).alias(f) for f in FEATURES])

@@ -124,3 +124,11 @@ def test_shortened_model_and_reports_agree_with_the_curve(spark, scratch):
 def test_training_rows_use_every_core():
     megabyte = 1024 * 1024
     assert [clf.training_partitions(n * megabyte, cores=12) for n in (0, 4, 20, 400, 2560)] == [1, 1, 5, 12, 20]
+
+
+def test_importance_deals_out_rows_stored_together(spark):
+    # Made-up samples in one file, as if stored in id order.
+    split = clf.train_valid_split(rule_samples(spark, 100)).coalesce(1).checkpoint()
+    model, _ = clf.fit_classifier(split, rounds=1)
+    plan = model_checks.feature_importance(model, split)._jdf.queryExecution().toString()
+    assert "RoundRobinPartitioning" in plan
